@@ -20,10 +20,6 @@ from cartcast.operators.dimensions import (PRODUCT_ATTRIBUTES, USER_ATTRIBUTES,
                                            product_dimension, user_dimension)
 from cartcast.operators.labels import candidate_labels
 
-# Value given to a ratio whose denominator is 0 but numerator is not: large
-# enough to rank above every real ratio, finite so that tree learners accept it.
-RATIO_ON_ZERO = 1e9
-
 CATEGORICAL_FEATURES = ("user_id", "brand", "shop_id", "cate")
 ID_COLUMNS = ("user_id", "cate", "shop_id", "brand")
 
@@ -70,8 +66,8 @@ def feature_tables(actions: DataFrame, products: DataFrame, users: DataFrame,
         "user_sku_trailing": fx.user_sku_trailing(actions, e),
         "product_dimension": product_dimension(products, check_unique=False),
         "user_dimension": user_dimension(users, check_unique=False),
-        "user_conversion": fx.user_conversion(actions, h, e, on_zero=RATIO_ON_ZERO),
-        "sku_conversion": fx.sku_conversion(actions, h, e, on_zero=RATIO_ON_ZERO),
+        "user_conversion": fx.user_conversion(actions, h, e),
+        "sku_conversion": fx.sku_conversion(actions, h, e),
         "comment_rates": fx.comment_rates(comments, s, e),
         "user_cate_trailing": fx.user_cate_trailing(actions, products, s, e),
         "decayed_activity": fx.decayed_activity(actions, products, s, e),
