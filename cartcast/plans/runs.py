@@ -30,7 +30,7 @@ S, E, H = CAL.feature_start, CAL.cutoff, CAL.history_start
 
 # Settings of the runnable model entry points: fewer, larger boosting steps
 # than the full job defaults, so that a run finishes in minutes.
-QUICK_BOOSTING = ml.BoostingSettings(max_rounds=30, patience=10, step_size=0.1,
+QUICK_BOOSTING = ml.BoostingSettings(max_rounds=20, patience=5, step_size=0.1,
                                      min_instances_per_node=20)
 
 
