@@ -19,6 +19,7 @@ from cartcast.operators import features as fx
 from cartcast.operators.dimensions import (PRODUCT_ATTRIBUTES, USER_ATTRIBUTES,
                                            product_dimension, user_dimension)
 from cartcast.operators.labels import candidate_labels
+from cartcast.operators.shared import shared_feature_tables
 
 CATEGORICAL_FEATURES = ("user_id", "brand", "shop_id", "cate")
 ID_COLUMNS = ("user_id", "cate", "shop_id", "brand")
@@ -57,10 +58,35 @@ def attach_attributes(pairs: DataFrame, products: DataFrame, users: DataFrame) -
     return fill_and_cast(out.select(*pairs.columns, *PRODUCT_ATTRIBUTES, *USER_ATTRIBUTES))
 
 
+# Above this estimated size of the action log, the matrix reads the log once
+# and derives every action feature from one materialized pair aggregate;
+# below it, separate scans cost less than the extra job and table write.
+SHARED_SCAN_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def feature_tables(actions: DataFrame, products: DataFrame, users: DataFrame,
-                   comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> dict[str, DataFrame]:
-    """Every table the matrix joins, by name, for one calendar."""
+                   comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
+                   shared_scan: bool | None = None) -> dict[str, DataFrame]:
+    """Every table the matrix joins, by name, for one calendar. With
+    ``shared_scan`` the action-derived tables come from one pass over the log
+    (:mod:`cartcast.operators.shared`); otherwise each table runs its own
+    query. ``None`` decides by the log's estimated size."""
     s, e, h = cal.feature_start, cal.cutoff, cal.history_start
+    if shared_scan is None:
+        shared_scan = estimated_bytes(actions) >= SHARED_SCAN_MIN_BYTES
+    if shared_scan:
+        tables = shared_feature_tables(actions, products, cal)
+        tables.update({
+            "product_dimension": product_dimension(products, check_unique=False),
+            "user_dimension": user_dimension(users, check_unique=False),
+            "comment_rates": fx.comment_rates(comments, s, e),
+        })
+        return tables
     return {
         "candidate_labels": candidate_labels(actions, products, e, cal.candidate_days, cal.label_days),
         "user_sku_trailing": fx.user_sku_trailing(actions, e),
@@ -92,11 +118,12 @@ def assemble_matrix(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def training_matrix(actions: DataFrame, products: DataFrame, users: DataFrame,
-                    comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+                    comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
+                    shared_scan: bool | None = None) -> DataFrame:
     """The labelled matrix for one calendar: candidates from the days before
     the cutoff, labels from the week after, features from before the cutoff
     only, so nothing at or after the cutoff leaks into a feature."""
-    return assemble_matrix(feature_tables(actions, products, users, comments, cal))
+    return assemble_matrix(feature_tables(actions, products, users, comments, cal, shared_scan))
 
 
 def model_inputs(spark: SparkSession, matrix: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Fixing a DataFrame's rows once so that several jobs see the same rows.
 
-Exact global ranks need two passes over one sorted result (counts per
-partition, then offsets). The sorted result is checkpointed to the cluster's
-checkpoint folder (``spark.checkpoint.dir``), which also cuts its lineage so a
-lost executor re-reads the checkpoint instead of re-sorting.
+Exact global ranks need two passes over one sorted result, and the shared
+feature scan feeds several tables from one aggregate. Such results are
+written once as a Parquet table in the cluster's checkpoint folder
+(``spark.checkpoint.dir``) and read back: one job, columnar and compressed,
+and the lineage is cut, so a lost executor re-reads the table instead of
+recomputing it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -20,15 +24,18 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return configured
+        return sc.getCheckpointDir()
     return None
 
 
 def stabilize(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once: a reliable checkpoint when the session names a
-    checkpoint folder, otherwise a persisted copy on memory and disk."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
+    """Materialize ``df`` once: a Parquet table under the checkpoint folder
+    when the session names one, otherwise a persisted copy on memory and disk."""
+    root = checkpoint_dir(df)
+    if root:
+        path = f"{root.rstrip('/')}/stable/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept

@@ -171,3 +171,15 @@ def test_model_inputs(spark, sf001):
     assert [r["position"] for r in rows] == list(range(1, 110))
     assert rows[0]["feature"] == "user_id"
     assert {r["feature"] for r in rows if r["categorical"]} == {"user_id", "brand", "shop_id", "cate"}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_shared_scan_gives_the_same_tables(spark, data_dir, sf):
+    t = Tables(spark, f"{data_dir}/{sf}")
+    for cal in (CAL, CAL.later(7)):
+        shared = matrix.feature_tables(t.actions, t.products, t.users, t.comments, cal, shared_scan=True)
+        separate = matrix.feature_tables(t.actions, t.products, t.users, t.comments, cal, shared_scan=False)
+        for name in shared:
+            cols = separate[name].columns
+            assert shared[name].columns == cols or sorted(shared[name].columns) == sorted(cols), name
+            assert rows_of(shared[name].select(*cols)) == rows_of(separate[name]), name
