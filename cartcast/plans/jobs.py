@@ -78,7 +78,7 @@ def global_purchase_job(t: Tables, score_path: str, submission_path: str,
 def per_category_purchase_job(t: Tables, score_path: str, submission_path: str,
                               cal: Calendar = DEFAULT_CALENDAR, settings: BoostingSettings | None = None,
                               groups: int = 100, k: int = 20001, seed: int = 4,
-                              parallelism: int = 4) -> JobResult:
+                              parallelism: int = 8) -> JobResult:
     """One model per trainable category; reports the tuned threshold and
     exports the best ``k`` scoring triples."""
     settings = settings or BoostingSettings()
@@ -94,13 +94,18 @@ def per_category_purchase_job(t: Tables, score_path: str, submission_path: str,
     triples = stabilize(rollup_scores(scored, t.products))
     write_scores(rank_scores(triples), score_path, log=False)
     sub = write_submission(top_k_scores(triples, k), submission_path)
-    aucs = {}
-    for c, fm in models.items():
-        part = split.where((F.col("cate") == c) & F.col("is_validation"))
-        aucs[c] = auc(fm.score(part), "pred_prob")
+    aucs = category_auc(split, models)
     return JobResult(sub, threshold, in_sample, None, {"category_auc": aucs})
 
 
+def category_auc(split: DataFrame, models) -> dict:
+    """Validation AUC of each category's model, from one scoring pass."""
+    scored = predict_per_category(split.where(F.col("is_validation")), models).persist()
+    out = {c: auc(scored.where(F.col("cate") == c), "pred_prob") for c in models}
+    scored.unpersist()
+    return out
+
+
 def weekly_backtest(t: Tables, cutoffs, score_pairs: Callable[[DataFrame], DataFrame],
                     groups: int = 1000) -> DataFrame:
     """At each cutoff: candidates, positives, scored triples, truth rows and

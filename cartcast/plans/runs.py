@@ -285,14 +285,11 @@ def _category_models(spark, sf_dir):
 
 def train_per_category(spark, sf_dir):
     _, _, split, models = _category_models(spark, sf_dir)
-    rows = []
-    for c, fm in sorted(models.items()):
-        part = split.where(F.col("cate") == c)
-        counts = part.agg(F.count_if(~F.col("is_validation")).alias("t"),
-                          F.count_if(F.col("is_validation")).alias("v")).first()
-        rows.append((c, counts["t"], counts["v"], ml.auc(fm.score(part.where(F.col("is_validation"))),
-                                                         "pred_prob")))
-    return spark.createDataFrame(rows, "cate long, train_rows long, validation_rows long, validation_auc double")
+    aucs = jobs.category_auc(split, models)
+    counts = (split.groupBy("cate").agg(F.count_if(~F.col("is_validation")).alias("train_rows"),
+                                        F.count_if(F.col("is_validation")).alias("validation_rows")))
+    report = spark.createDataFrame([(c, a) for c, a in sorted(aucs.items())], "cate long, validation_auc double")
+    return counts.join(report, "cate").select("cate", "train_rows", "validation_rows", "validation_auc")
 
 
 def predict_per_category(spark, sf_dir):
