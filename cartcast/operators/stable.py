@@ -28,12 +28,17 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
+def scratch_path(df: DataFrame, name: str) -> str | None:
+    """A new folder under the checkpoint folder, or None when none is named."""
+    root = checkpoint_dir(df)
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}" if root else None
+
+
 def stabilize(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once: a Parquet table under the checkpoint folder
     when the session names one, otherwise a persisted copy on memory and disk."""
-    root = checkpoint_dir(df)
-    if root:
-        path = f"{root.rstrip('/')}/stable/{uuid.uuid4().hex}"
+    path = scratch_path(df, "stable")
+    if path:
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
