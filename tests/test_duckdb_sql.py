@@ -1,4 +1,4 @@
-"""Every query with reference SQL beside its code gives the same rows as DuckDB
+"""Every query with DuckDB SQL beside its code gives the same rows as DuckDB
 running that SQL over the same tables."""
 
 from pathlib import Path
@@ -23,7 +23,7 @@ def duck(sf01):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf01, duck, name):
+def test_query_matches_duckdb_sql(spark, sf01, duck, name):
     df = getattr(runs, name)(spark, sf01)
     rel = duck.execute((SQL_DIR / f"{name}.sql").read_text())
     expected_cols = [d[0] for d in rel.description]
