@@ -125,3 +125,18 @@ def test_stream_counts_survive_restart(spark, sf001, scratch):
     # an earlier count never exceeds the final one
     fin = {r[:2]: r[2:] for r in final_rows}
     assert all(all(a <= b for a, b in zip(r[2:], fin[r[:2]])) for r in early)
+
+
+def test_column_profile_and_narrowing(spark):
+    from cartcast.operators import quality
+    df = spark.createDataFrame([(126, 127, -2147483648, None), (-127, 0, 5, None)],
+                               "a long, b long, c long, d int")
+    prof = {r["column_name"]: r for r in quality.column_profile({"t": df}).collect()}
+    assert prof["a"]["narrow_type"] == "tinyint"      # bounds are strict: 126 fits
+    assert prof["b"]["narrow_type"] == "smallint"     # 127 does not fit in a tinyint
+    assert prof["c"]["narrow_type"] == "bigint"
+    assert prof["d"]["narrow_type"] == "int" and prof["d"]["min_value"] is None
+    assert prof["d"]["null_count"] == 2
+    narrowed = quality.narrow_numeric_types(df, quality.column_profile({"t": df}))
+    assert [f.dataType.simpleString() for f in narrowed.schema.fields] == ["tinyint", "smallint", "bigint", "int"]
+    assert rows_of(narrowed) == rows_of(df)
