@@ -8,8 +8,9 @@ to a quarantine through a second file sink on the same source.
 ``stream_user_sku_counts`` keeps running counts per ``(user_id, sku_id)``
 without unbounded streaming state: each micro-batch writes its own partial
 counts under its batch id (overwriting a replayed batch, so a restart never
-doubles it), and the published table sums the partials. A count can lag but
-never exceeds its final value. Late rows count like any other, since counts
+doubles it), and the published table sums the partials. ``compact_counts`` folds the
+committed partials into one table now and then, so reads do not grow with
+the number of batches. A count can lag but never exceeds its final value. Late rows count like any other, since counts
 are over the whole stream whatever the event time.
 """
 
@@ -83,8 +84,59 @@ def stream_user_sku_counts(spark: SparkSession, source_dir: str, partials: str,
     return published_counts(spark, root)
 
 
+def _compacted_versions(spark: SparkSession, partials: str) -> list[int]:
+    """Batch ids covered by completed compactions, newest last."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(partials.rstrip("/") + "_compacted")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def published_counts(spark: SparkSession, partials: str) -> DataFrame:
-    """The running counts table: the sum of every committed batch's partials."""
-    parts = spark.read.parquet(partials)
+    """The running counts table: the newest completed compaction plus every
+    committed batch's partials after it."""
+    root = partials.rstrip("/")
+    versions = _compacted_versions(spark, root)
+    parts = spark.read.parquet(root)
+    if versions:
+        upto = versions[-1]
+        base = spark.read.parquet(f"{root}_compacted/upto={upto}")
+        parts = base.unionByName(parts.where(F.col("batch_id") > upto).drop("batch_id"))
+    else:
+        parts = parts.drop("batch_id")
     return parts.groupBy("user_id", "sku_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
+
+
+def compact_counts(spark: SparkSession, partials: str) -> int | None:
+    """Fold every committed batch's partials into one table, so later reads
+    of the running counts scan one table plus the batches that follow it.
+    A compaction counts only once its write completes; an interrupted one is
+    ignored and the next run writes it again. Returns the covered batch id."""
+    root = partials.rstrip("/")
+    newest = spark.read.parquet(root).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    versions = _compacted_versions(spark, root)
+    if versions and versions[-1] >= newest:
+        return versions[-1]
+    upto_rows = spark.read.parquet(root).where(F.col("batch_id") <= newest)
+    # Sum again from the same committed batches the version will claim to cover.
+    if versions:
+        base = spark.read.parquet(f"{root}_compacted/upto={versions[-1]}")
+        upto_rows = base.unionByName(
+            upto_rows.where(F.col("batch_id") > versions[-1]).drop("batch_id"))
+    else:
+        upto_rows = upto_rows.drop("batch_id")
+    counts = upto_rows.groupBy("user_id", "sku_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
+    counts.write.mode("overwrite").parquet(f"{root}_compacted/upto={int(newest)}")
+    return int(newest)

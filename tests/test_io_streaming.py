@@ -140,3 +140,22 @@ def test_column_profile_and_narrowing(spark):
     narrowed = quality.narrow_numeric_types(df, quality.column_profile({"t": df}))
     assert [f.dataType.simpleString() for f in narrowed.schema.fields] == ["tinyint", "smallint", "bigint", "int"]
     assert rows_of(narrowed) == rows_of(df)
+
+
+def test_compaction_keeps_the_published_counts(spark, sf001, scratch):
+    acts, files = _landing(spark, sf001, scratch)
+    landing, partials, ck = f"{scratch}/landing", f"{scratch}/partials", f"{scratch}/ck"
+    _arrive(files, landing, 2)
+    streams.stream_user_sku_counts(spark, landing, partials, ck, max_files_per_trigger=1)
+    before = rows_of(streams.published_counts(spark, partials))
+    covered = streams.compact_counts(spark, partials)
+    assert covered == 1
+    assert rows_of(streams.published_counts(spark, partials)) == before
+    assert streams.compact_counts(spark, partials) == 1          # nothing new: no new version
+    _arrive(files, landing, len(files))
+    final = streams.stream_user_sku_counts(spark, landing, partials, ck, max_files_per_trigger=1)
+    want = ingest.typed_action_log(acts).groupBy("user_id", "sku_id").agg(
+        *[F.count_if(F.col("type") == k).alias(f"action_{k}") for k in range(1, 6)])
+    assert rows_of(final) == rows_of(want)
+    assert streams.compact_counts(spark, partials) == 2
+    assert rows_of(streams.published_counts(spark, partials)) == rows_of(want)
