@@ -9,6 +9,7 @@ the triples of the scoring week.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -107,14 +108,14 @@ def category_auc(split: DataFrame, models) -> dict:
 
 
 def weekly_backtest(t: Tables, cutoffs, score_pairs: Callable[[DataFrame], DataFrame],
-                    groups: int = 1000) -> DataFrame:
+                    groups: int = 1000, parallelism: int = 4) -> DataFrame:
     """At each cutoff: candidates, positives, scored triples, truth rows and
     the best threshold and score of ``score_pairs`` (a function adding
     ``pred_prob`` to labelled candidate pairs). Each cutoff reads only
-    actions before its label week ends."""
-    spark = t.spark
-    rows = []
-    for cutoff in cutoffs:
+    actions before its label week ends; cutoffs are independent and run as
+    concurrent jobs."""
+
+    def one(cutoff):
         e = as_date(cutoff)
         labels = stabilize(candidate_labels(t.actions, t.products, e))
         counts = labels.agg(F.count(F.lit(1)).alias("c"), F.sum("label").alias("p")).first()
@@ -122,10 +123,13 @@ def weekly_backtest(t: Tables, cutoffs, score_pairs: Callable[[DataFrame], DataF
         truth = purchase_truth(t.actions, t.products, e, shift(e, 7))
         n_triples, truth_rows = triples.count(), truth.count()
         best = threshold_sweep(triples, truth, rank_thresholds(triples, groups)).first()
-        rows.append((e, counts["c"], counts["p"] or 0, n_triples, truth_rows,
-                     None if best is None else best["threshold"], None if best is None else best["score"]))
-    return spark.createDataFrame(rows, "cutoff date, candidates long, positives long, triples long, "
-                                       "truth_rows long, threshold double, score double")
+        return (e, counts["c"], counts["p"] or 0, n_triples, truth_rows,
+                None if best is None else best["threshold"], None if best is None else best["score"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(one, list(cutoffs)))
+    return t.spark.createDataFrame(rows, "cutoff date, candidates long, positives long, triples long, "
+                                         "truth_rows long, threshold double, score double")
 
 
 def store_feature_tables(store: FeatureStore, t: Tables,
