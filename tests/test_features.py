@@ -183,3 +183,26 @@ def test_shared_scan_gives_the_same_tables(spark, data_dir, sf):
             cols = separate[name].columns
             assert shared[name].columns == cols or sorted(shared[name].columns) == sorted(cols), name
             assert rows_of(shared[name].select(*cols)) == rows_of(separate[name]), name
+
+
+def test_approx_summary_stays_close_to_exact(spark, data_dir):
+    from cartcast.operators import quality
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    exact = quality.action_type_summary(t.actions, t.products, E, CAL.label_end, action_type=1).first()
+    approx = quality.approx_action_type_summary(t.actions, t.products, E, CAL.label_end, action_type=1).first()
+    assert approx["action_rows"] == exact["action_rows"]
+    for c in ("distinct_users", "distinct_user_cates"):
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
+        assert approx[c] <= approx["action_rows"]
+
+
+def test_window_bounds_cross_month_and_year_ends(spark):
+    import datetime as dt
+    from cartcast.operators import quality
+    acts = actions_df(spark, [(1, 1, "2018-03-01 08:00:00", 1), (1, 1, "1970-01-01 00:00:00", 1),
+                              (1, 1, None, 1)])
+    rows = {(r["cutoff"], r["k"]): r for r in quality.window_bounds(acts).collect()}
+    assert len(rows) == 20
+    assert rows[(dt.date(2018, 3, 1), 1)]["start"] == dt.date(2018, 2, 28)
+    assert rows[(dt.date(1970, 1, 1), 30)]["start_text"] == "1969-12-02"
+    assert all(dt.date.fromisoformat(r["start_text"]) == r["start"] for r in rows.values())
