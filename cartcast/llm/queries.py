@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import line_cleaning, packing, secret_ledger, token_files, url_filter
+from cartcast.llm import (decontaminate, line_cleaning, near_duplicates, packing, secret_ledger, token_files,
+                          url_filter)
 from cartcast.llm.workspace import new_folder, shared_root
 
 
@@ -63,3 +64,14 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"), out)
     return token_files.read_token_files(spark, out).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), crc32_of("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 three-word shingles."""
+    grouped = near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, min_similarity=85)
+    return grouped.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the longest of each item."""
+    return decontaminate.find_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
