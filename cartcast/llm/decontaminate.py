@@ -18,10 +18,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.shingles import WordHashes
+
 WORD = re.compile(r"\w+")
 # In thirteen words, three may be exchanged anywhere and one mask still fits between them.
 MASKS = ((0, 1, 2, 4), (0, 2, 3, 6))
@@ -29,22 +30,12 @@ BLOCK_WORDS = 2_000_000
 FOUND = "doc_id long, item_id long, doc_start long, item_start long, length long, matched long"
 
 
-class WordHashes(dict):
-    """64-bit hash of every word, computed once per worker."""
-
-    LIMIT = 1_000_000
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, WORD.findall((text or "").lower())), np.uint64)
+_hashes = WordHashes()
 
 
-_hashes = WordHashes()
+def folded_words(text: str | None) -> np.ndarray:
+    """Hashes of the runs of letters, digits and underscores, in lower case."""
+    return np.fromiter(map(_hashes.__getitem__, WORD.findall((text or "").lower())), np.uint64)
 
 
 def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -131,7 +122,7 @@ def item_blocks(items: DataFrame, block_words: int) -> Iterator[ItemBlock]:
     driver one partition at a time."""
     held, size = [], 0
     for row in items.where("item_id IS NOT NULL").select("item_id", "text").toLocalIterator():
-        words = _hashes.of(row.text)
+        words = folded_words(row.text)
         held.append((row.item_id, words))
         size += len(words)
         if size >= block_words:
@@ -165,10 +156,27 @@ def find_overlaps(docs: DataFrame, items: DataFrame, *, min_words: int = 13, sim
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id.as_py(), *found) for doc_id, text in zip(batch.column(0), batch.column(1))
-                        for found in overlaps(_hashes.of(text.as_py()), shared.value, min_words, similarity)]
+                        for found in overlaps(folded_words(text.as_py()), shared.value, min_words, similarity)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                      names=[f.split()[0] for f in FOUND.split(", ")])
 
         parts.append(texts.mapInArrow(search, FOUND))
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], FOUND)
+
+
+def without_overlaps(docs: DataFrame, items: DataFrame, *, min_words: int = 13, similarity: float = 0.8,
+                     block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``items``, by the rules of
+    ``find_overlaps``, with all their columns."""
+    for block in item_blocks(items, block_words):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = [not overlaps(folded_words(text.as_py()), shared.value, min_words, similarity)
+                         for text in batch.column("text")]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -10,12 +10,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import (decontaminate, line_cleaning, near_duplicates, packing, secret_ledger, token_files,
-                          url_filter)
-from cartcast.llm.workspace import new_folder, shared_root
+from cartcast.llm import (backoff_model, decontaminate, line_cleaning, line_templates, near_duplicates, packing,
+                          quality_model, secret_ledger, token_files, url_filter)
+from cartcast.llm.workspace import new_folder, shared_root, store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the longest of each item."""
     return decontaminate.find_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def _held_out(parts: int) -> Column:
+    """Rows set aside by their doc_id: those with remainder 2 of its checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 2
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; one in seven is not learned from."""
+    return backoff_model.score_texts(_table(spark, folder, "documents").select("doc_id", "text", _held_out(7).alias("held_out")))
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per document, those dropped as recurring, and what is left."""
+    kept = line_templates.drop_recurring_lines(_table(spark, folder, "documents"))
+    return kept.select("document.doc_id", "n_lines", "n_dropped", F.length("kept_text").cast("bigint").alias("kept_chars"),
+                       F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is good; one label in four is not learned from."""
+    measured = store(quality_model.document_statistics(_table(spark, folder, "documents")), "document-statistics")
+    labels = _table(spark, folder, "labels").where(~_held_out(4)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(measured, quality_model.fit(measured.join(labels, "doc_id")))
+    return scored.select("doc_id", _held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """64-bit hash of every word, computed once per worker."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
