@@ -16,15 +16,20 @@ from cartcast.llm.words import SPACES
 from cartcast.llm.workspace import mark, new_folder, release
 
 
-def _with_text(judged: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The document columns with a new text and its length."""
+def _with_text(judged: DataFrame, keep: Column, text: str, columns: list[str]) -> DataFrame:
+    """The documents to keep, with a new text and its length.
+
+    Rows are dropped by unfolding an empty array: a filter would move below the
+    steps that judge a document and repeat them all.
+    """
     changed: dict[str, Column] = {"text": F.col(text), "n_chars": F.length(text).cast("bigint")}
-    return judged.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
+    document = F.struct(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
+    return judged.select(F.inline(F.when(keep, F.array(document))))
 
 
 def clean_by_line(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that fail the quality rules go, and so do documents that fail as a whole."""
-    return _with_text(line_cleaning.clean_lines(docs).where("kept"), "clean_text", docs.columns)
+    return _with_text(line_cleaning.clean_lines(docs), F.col("kept"), "clean_text", docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents left without a word by this go."""
     kept = line_templates.drop_recurring_lines(docs)
     left = (F.col("n_dropped") == 0) | (F.btrim(F.col("kept_text"), F.lit(SPACES)) != "")
-    return _with_text(kept.where(left), "kept_text", docs.columns)
+    return _with_text(kept, left, "kept_text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
