@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain, filterfalse
+from struct import pack
 
 import numpy as np
 
 END_OF_TEXT_ID = 2
+END = pack("<I", END_OF_TEXT_ID)
 CACHED_PIECES = 1_000_000
 # Next to other white space, a space or line break may belong to either side.
 SPACE_RUN = re.compile(r"[ \n]\s|\s[ \n]|\x00")
@@ -35,21 +38,23 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [pack(f"<{len(f)}I", *f.ids) for f in found]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of every text followed by the end id; a null text is empty."""
         pieces = [None if t and SPACE_RUN.search(t) else
                   (t or "").replace("\n", "\0\n").replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*filter(None, pieces)).difference(self.known))
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(filter(None, pieces)))))
+        full = len(self.known) >= CACHED_PIECES
         self.known.update(zip(new, self._encode(new)))
-        end = np.array([END_OF_TEXT_ID], "<u4").tobytes()
         look_up = self.known.__getitem__
-        return [np.frombuffer((self._encode([t])[0] if p is None else b"".join(map(look_up, p))) + end, "<u4")
-                for t, p in zip(texts, pieces)]
+        ids = [np.frombuffer((self._encode([t])[0] if p is None else b"".join(map(look_up, p))) + END, "<u4")
+               for t, p in zip(texts, pieces)]
+        if full:  # the first million hold the common ones
+            for piece in new:
+                del self.known[piece]
+        return ids
 
 
 def encoder(path: str) -> Encoder:
