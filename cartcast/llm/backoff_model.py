@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.shingles import word_hashes
 
 BLOCK_BYTES = 8_000_000
-END = np.uint64(0x5DEECE66D1234567)
+START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D1234567)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -47,30 +47,28 @@ def _from_planes(data: bytes) -> np.ndarray:
 class Grams:
     """The n-grams of a block of texts.
 
-    Texts are laid end to end, each behind end tokens that stand for its
-    beginning. ``keys`` are the distinct n-grams of all orders, sorted;
+    Texts are laid end to end, each behind start marks that serve as context
+    but aren't tokens. ``keys`` are the distinct n-grams of all orders, sorted;
     ``at[k]`` gives the place among them of the k+1 words that end at a token.
     """
 
     def __init__(self, texts, order: int):
         texts = [np.append(word_hashes(t), END) for t in texts]
         lengths = np.array([len(t) for t in texts])
-        pad = np.full(max(order - 1, 1), END)
+        pad = np.full(max(order - 1, 1), START)
         stream = np.concatenate([part for t in texts for part in (pad, t)])
         self.first = np.cumsum(lengths + len(pad)) - lengths
         self.last = self.first + lengths
-        self.is_token = np.ones(len(stream), bool)
-        for i in range(1, len(pad) + 1):
-            self.is_token[self.first - i] = False
-        used = self.is_token.copy()
+        used = stream != START
         used[self.first - 1] = True  # the context of the first token
         gram, grams = stream.copy(), []
         for k in range(order):
             if k:
-                gram[k:] = (gram[k:] ^ (stream[:-k] + np.uint64(k))) * _MIX
+                gram *= _MIX
+                gram[k:] ^= stream[:-k]
                 gram ^= gram >> np.uint64(29)
-            # The lowest bit tells single words from longer n-grams.
-            grams.append((gram & ~np.uint64(1)) | np.uint64(k == 0))
+            # The lowest bit tells tokens from start marks and longer n-grams.
+            grams.append((gram & ~np.uint64(1)) | ((stream != START) & (k == 0)).astype(np.uint64))
         places = np.flatnonzero(used)
         self.keys, inverse = np.unique(np.concatenate([g[places] for g in grams]), return_inverse=True)
         self.at = np.zeros((order, len(stream)), np.int64)
@@ -78,9 +76,9 @@ class Grams:
 
     def counts(self, training: np.ndarray) -> np.ndarray:
         """Occurrences of each key in the texts that ``training`` marks."""
-        counted = np.zeros(len(self.is_token), bool)
+        counted = np.zeros(self.at.shape[1], bool)
         for first, last in zip(self.first[training], self.last[training]):
-            counted[first:last] = True
+            counted[first - 1:last] = True
         return np.bincount(self.at[:, counted].ravel(), minlength=len(self.keys))
 
 

@@ -49,5 +49,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = store(_rehang(both, larger=True), "component-links")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first()
         if state == seen:
-            return links.select("node", F.col("near").alias("component"))
+            smallest = links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+            return links.select("node", F.col("near").alias("component")).unionByName(smallest)
         seen = state

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from cartcast.llm.words import SPACE_RUN, SPACES
 from cartcast.llm.workspace import store
 
-# A word that holds a digit, @ or ://, from its first character on.
-VARIABLE_WORD = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D\\d@]*+(?:[\\d@]|(?<=:)//)[^\\x20\\x09-\\x0D]*"
+# What makes a word a variable field, and such words as a whole.
+VARIABLE = "[\\d@]|://"
+VARIABLE_WORD = f"(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D]*?(?:{VARIABLE})[^\\x20\\x09-\\x0D]*"
 LEADING = 2
 QUARTERS = 4
 SHORT_LINE = 8
@@ -28,17 +29,26 @@ SHORT_LINE = 8
 
 def templates(line: Column) -> Column:
     """Hashes of the templates a line belongs to; none for a blank line."""
-    def of(w):
+    trimmed = F.btrim(line, F.lit(SPACES))
+    masked = F.when(trimmed.rlike(VARIABLE), F.regexp_replace(trimmed, VARIABLE_WORD, "<*>")).otherwise(trimmed)
+    words = F.split(masked, SPACE_RUN)
+
+    def parts(w):
+        """Number of words, leading words, and each quarter of the others."""
         n = F.size(w)
         step = F.ceil((n - LEADING) / F.lit(QUARTERS)).cast("int")
-        quarter = [F.xxhash64(F.slice(w, step * i + LEADING + 1, step)) for i in range(QUARTERS)]
-        lead = [n] + [F.get(w, F.lit(i)) for i in range(LEADING)]
-        varying = [F.xxhash64(F.lit(i), *lead, *(q for j, q in enumerate(quarter) if j != i)) for i in range(QUARTERS)]
-        return F.when(n >= SHORT_LINE, F.array(*varying)).otherwise(F.array(F.xxhash64(n, w)))
+        quarters = [F.xxhash64(F.slice(w, step * i + LEADING + 1, step)) for i in range(QUARTERS)]
+        return F.when(n >= SHORT_LINE, F.array(F.xxhash64(n, F.slice(w, 1, LEADING)), *quarters)).otherwise(
+            F.array(F.xxhash64(n, w)))
 
-    trimmed = F.btrim(line, F.lit(SPACES))
-    words = F.split(F.regexp_replace(trimmed, VARIABLE_WORD, "<*>"), SPACE_RUN)
-    return F.when(trimmed != "", F.flatten(F.transform(F.array(words), of))).otherwise(F.array().cast("array<bigint>"))
+    def combined(p):
+        varying = [F.xxhash64(F.lit(i), *(F.get(p, F.lit(j)) for j in range(QUARTERS + 1) if j != i + 1))
+                   for i in range(QUARTERS)]
+        return F.when(F.size(p) > 1, F.array(*varying)).otherwise(p)
+
+    # One-element arrays hold what several later steps use, so that it is computed once.
+    found = F.transform(F.transform(F.array(words), parts), combined)
+    return F.when(trimmed != "", F.get(found, F.lit(0))).otherwise(F.array().cast("array<bigint>"))
 
 
 def drop_recurring_lines(docs: DataFrame, *, min_documents: int = 10) -> DataFrame:
