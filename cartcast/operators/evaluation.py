@@ -17,7 +17,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartcast.calendar import LABEL_DAYS, shift
+from cartcast.functions.expressions import in_window, ts_literal
+from cartcast.operators.labels import bought_pairs, purchase_truth
 from cartcast.operators.ranking import TRIPLE_KEYS
+from cartcast.operators.stable import stabilize
 
 PAIR_KEYS = ["user_id", "cate"]
 GRAINS = ("user_cate", "user_cate_shop")
@@ -215,3 +219,45 @@ def sku_level_report(predicted_pairs: DataFrame, truth_actions: DataFrame) -> Da
     return c.select("n_users", "tp_users", "truth_users", "user_precision", "user_recall",
                     "n_pairs", "tp_pairs", "truth_rows", "pair_precision", "pair_recall",
                     f11.alias("f11"), f12.alias("f12"), (0.4 * f11 + 0.6 * f12).alias("score"))
+
+
+def candidate_coverage(actions: DataFrame, products: DataFrame, cutoff, longest: int = 30,
+                       label_days: int = LABEL_DAYS) -> DataFrame:
+    """What a model could still find when candidates are the pairs active in the
+    last ``c`` days before ``cutoff``, for every ``c`` up to ``longest``.
+
+    Each pair, triple and purchase is counted once, at the shortest lookback
+    that holds it; running sums over the lookbacks give the rest. Returns
+    lookback_days, candidates, positives, triples, covered_rows, truth_rows
+    and perfect_score, the weighted F-score of choosing exactly the triples
+    that are bought.
+    """
+    end = ts_literal(cutoff)
+    # An action exactly c days before the cutoff is still within c days.
+    age = F.ceil(F.timestamp_diff("MICROSECOND", F.col("action_time"), end) / F.lit(86_400_000_000)).cast("int")
+    pairs = (actions.where(in_window(shift(cutoff, -longest), cutoff)).groupBy("user_id", "sku_id").agg(F.min(age).alias("age"))
+             .join(bought_pairs(actions, products, cutoff, label_days).withColumn("_bought", F.lit(True)), ["user_id", "sku_id"], "left")
+             .join(products.select("sku_id", F.coalesce("cate", F.lit(0)).alias("cate"),
+                                   F.coalesce("shop_id", F.lit(0)).alias("shop_id")), "sku_id", "left")
+             .na.fill(0, ["cate", "shop_id"]))
+    pairs = stabilize(pairs)
+    bought = (purchase_truth(actions, products, cutoff, shift(cutoff, label_days))
+              .groupBy(*TRIPLE_KEYS).agg(F.count("*").alias("rows")))
+    triples = pairs.groupBy(*TRIPLE_KEYS).agg(F.min("age").alias("age")).join(bought, TRIPLE_KEYS, "left")
+    triples = stabilize(triples)
+    found = triples.where("rows IS NOT NULL")
+    by_age = (pairs.groupBy("age").agg(F.count("*").alias("candidates"), F.count_if("_bought").alias("positives"))
+              .join(triples.groupBy("age").agg(F.count("*").alias("triples"), F.sum("rows").alias("covered_rows"),
+                                               F.count("rows").alias("hits")), "age", "full")
+              .join(found.groupBy(*PAIR_KEYS).agg(F.min("age").alias("age")).groupBy("age").agg(F.count("*").alias("pair_hits")),
+                    "age", "full"))
+    days = actions.sparkSession.range(1, longest + 1).select(F.col("id").cast("int").alias("lookback_days"))
+    so_far = Window.orderBy("lookback_days")  # one row per lookback
+    running = days.join(by_age, days.lookback_days == by_age.age, "left").select("lookback_days", *[
+        F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c)
+        for c in ("candidates", "positives", "triples", "covered_rows", "hits", "pair_hits")])
+    truth_rows = F.lit(bought.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]).cast("bigint")
+    n, pair_n = F.col("hits"), F.col("pair_hits")
+    return running.select(
+        "lookback_days", "candidates", "positives", "triples", "covered_rows", truth_rows.alias("truth_rows"),
+        f_terms(pair_n, pair_n, n, n, truth_rows)[2].alias("perfect_score"))

@@ -4,11 +4,14 @@ Feature blocks are aggregated separately and joined onto the labelled
 candidates with left joins, grouped by join key (sku-keyed tables together,
 then user-keyed ones) so that consecutive sort-merge joins reuse one hash
 partitioning. AQE turns joins with small sides into broadcasts at run time
-from measured sizes, and splits skewed partitions of the hot sku.
+from measured sizes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
@@ -18,7 +21,6 @@ from cartcast.calendar import (ACTION_TYPES, CATE_TRAILING_DAYS, CONVERSION_TYPE
 from cartcast.operators import features as fx
 from cartcast.operators.dimensions import (PRODUCT_ATTRIBUTES, USER_ATTRIBUTES,
                                            product_dimension, user_dimension)
-from cartcast.operators.labels import candidate_labels
 from cartcast.operators.shared import shared_feature_tables
 
 CATEGORICAL_FEATURES = ("user_id", "brand", "shop_id", "cate")
@@ -58,49 +60,44 @@ def attach_attributes(pairs: DataFrame, products: DataFrame, users: DataFrame) -
     return fill_and_cast(out.select(*pairs.columns, *PRODUCT_ATTRIBUTES, *USER_ATTRIBUTES))
 
 
-# Above this estimated size of the action log, the matrix reads the log once
-# and derives every action feature from one materialized pair aggregate;
-# below it, separate scans cost less than the extra job and table write.
-SHARED_SCAN_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; runs no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def feature_tables(actions: DataFrame, products: DataFrame, users: DataFrame,
-                   comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
-                   shared_scan: bool | None = None) -> dict[str, DataFrame]:
-    """Every table the matrix joins, by name, for one calendar. With
-    ``shared_scan`` the action-derived tables come from one pass over the log
-    (:mod:`cartcast.operators.shared`); otherwise each table runs its own
-    query. ``None`` decides by the log's estimated size."""
-    s, e, h = cal.feature_start, cal.cutoff, cal.history_start
-    if shared_scan is None:
-        shared_scan = estimated_bytes(actions) >= SHARED_SCAN_MIN_BYTES
-    if shared_scan:
-        tables = shared_feature_tables(actions, products, cal)
-        tables.update({
-            "product_dimension": product_dimension(products, check_unique=False),
-            "user_dimension": user_dimension(users, check_unique=False),
-            "comment_rates": fx.comment_rates(comments, s, e),
-        })
-        return tables
-    return {
-        "candidate_labels": candidate_labels(actions, products, e, cal.candidate_days, cal.label_days),
-        "user_sku_trailing": fx.user_sku_trailing(actions, e),
+# What a purchase ratio is for buyers without a single action of the other type.
+# Those without purchases have no ratio and get 0.
+RATIO_WITHOUT_BASE = 1e9
+
+
+class FeatureTables(Mapping):
+    """The tables a matrix joins, by name. The tables that come from the action
+    log share one scan of it, which runs when the first of them is asked for."""
+
+    ACTION_TABLES = ("candidate_labels", "user_sku_trailing", "user_conversion", "sku_conversion",
+                     "user_cate_trailing", "decayed_activity")
+
+    def __init__(self, others: dict[str, DataFrame], from_actions: Callable[[], dict[str, DataFrame]]):
+        self._others = others
+        self._from_actions = cache(from_actions)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._from_actions()[name] if name in self.ACTION_TABLES else self._others[name]
+
+    def __iter__(self):
+        return iter((*self.ACTION_TABLES, *self._others))
+
+    def __len__(self) -> int:
+        return len(self.ACTION_TABLES) + len(self._others)
+
+
+def feature_tables(actions: DataFrame, products: DataFrame, users: DataFrame, comments: DataFrame,
+                   cal: Calendar = DEFAULT_CALENDAR, on_zero: float | None = None) -> FeatureTables:
+    """Every table the matrix joins, by name, for one calendar. Conversion
+    ratios ``x / 0`` are ``on_zero``, null by default."""
+    return FeatureTables({
         "product_dimension": product_dimension(products, check_unique=False),
         "user_dimension": user_dimension(users, check_unique=False),
-        "user_conversion": fx.user_conversion(actions, h, e),
-        "sku_conversion": fx.sku_conversion(actions, h, e),
-        "comment_rates": fx.comment_rates(comments, s, e),
-        "user_cate_trailing": fx.user_cate_trailing(actions, products, s, e),
-        "decayed_activity": fx.decayed_activity(actions, products, s, e),
-    }
+        "comment_rates": fx.comment_rates(comments, cal.feature_start, cal.cutoff),
+    }, lambda: shared_feature_tables(actions, products, cal, on_zero))
 
 
-def assemble_matrix(t: dict[str, DataFrame]) -> DataFrame:
+def assemble_matrix(t: Mapping[str, DataFrame]) -> DataFrame:
     """Join the feature tables onto the labelled candidates; one row per candidate."""
     m = (t["candidate_labels"]
          .join(t["user_sku_trailing"], ["user_id", "sku_id"], "left")
@@ -118,12 +115,11 @@ def assemble_matrix(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def training_matrix(actions: DataFrame, products: DataFrame, users: DataFrame,
-                    comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
-                    shared_scan: bool | None = None) -> DataFrame:
+                    comments: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The labelled matrix for one calendar: candidates from the days before
     the cutoff, labels from the week after, features from before the cutoff
     only, so nothing at or after the cutoff leaks into a feature."""
-    return assemble_matrix(feature_tables(actions, products, users, comments, cal, shared_scan))
+    return assemble_matrix(feature_tables(actions, products, users, comments, cal, RATIO_WITHOUT_BASE))
 
 
 def model_inputs(spark: SparkSession, matrix: DataFrame) -> DataFrame:

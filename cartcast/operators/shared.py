@@ -2,7 +2,7 @@
 
 Every action feature of the matrix is a sum over actions, so all of them can
 be summed first per ``(user_id, sku_id)`` in one pass over
-``[history_start, label_end)`` and then re-summed to the user, sku, user x
+the span that any of them needs and then re-summed to the user, sku, user x
 category and user x category x shop grains. The log is read and shuffled
 once instead of once per feature table; each later grain starts from one row
 per pair, and the catalogue join sees pairs, not actions.
@@ -28,12 +28,13 @@ def _pair_days() -> list[int]:
 
 
 def pair_activity(actions: DataFrame, cal: Calendar) -> DataFrame:
-    """One row per pair active in ``[history_start, label_end)`` with every
-    per-pair sum the matrix needs."""
+    """One row per pair active between the earliest date that any window needs
+    and the end of the label week, with every per-pair sum the matrix needs."""
     e = cal.cutoff
     before = F.col("action_time") < ts_literal(e)
     base = _since(cal.feature_start) & before
-    uc_start = min(as_date(cal.feature_start), shift(e, -max(CATE_TRAILING_DAYS)))
+    earliest = min(as_date(cal.history_start), as_date(cal.feature_start), as_date(cal.candidate_start),
+                   shift(e, -max(_pair_days())))
     typ = F.col("type")
     aggs = [F.count_if(_since(cal.candidate_start) & before).alias("_candidate"),
             F.count_if((typ == PURCHASE) & in_window(e, cal.label_end)).alias("_bought"),
@@ -47,13 +48,15 @@ def pair_activity(actions: DataFrame, cal: Calendar) -> DataFrame:
     aggs += [F.count_if((typ == k) & base).alias(f"_a{k}_all") for k in ACTION_TYPES]
     weight = decay_weight(e)
     aggs += [F.sum(F.when((typ == k) & base, weight)).alias(f"weights_action_{k}") for k in ACTION_TYPES]
-    scan = actions.where(in_window(min(as_date(cal.history_start), uc_start), cal.label_end))
+    scan = actions.where(in_window(earliest, cal.label_end))
     return scan.groupBy("user_id", "sku_id").agg(*aggs)
 
 
-def shared_feature_tables(actions: DataFrame, products: DataFrame, cal: Calendar) -> dict[str, DataFrame]:
+def shared_feature_tables(actions: DataFrame, products: DataFrame, cal: Calendar,
+                          on_zero: float | None = None) -> dict[str, DataFrame]:
     """The action-derived tables of :func:`cartcast.operators.matrix.feature_tables`,
-    all computed from :func:`pair_activity`.
+    all computed from :func:`pair_activity`. A conversion ratio ``x / 0`` is
+    ``on_zero``.
 
     The pair aggregate is materialized once (checkpointed): each consumer
     needs different columns of it, so without materializing, column pruning
@@ -75,7 +78,7 @@ def shared_feature_tables(actions: DataFrame, products: DataFrame, cal: Calendar
     def conversion(key: str, prefix: str) -> DataFrame:
         sums = (pairs.where(sum((F.col(f"_h{k}") for k in ACTION_TYPES), F.lit(0)) > 0)
                 .groupBy(key).agg(*[F.sum(f"_h{k}").alias(f"_h{k}") for k in ACTION_TYPES]))
-        return sums.select(key, *[safe_ratio(F.col(f"_h{PURCHASE}"), F.col(f"_h{k}"))
+        return sums.select(key, *[safe_ratio(F.col(f"_h{PURCHASE}"), F.col(f"_h{k}"), on_zero)
                                   .alias(f"{prefix}_action_{k}_ratio") for k in CONVERSION_TYPES])
 
     uc_cols = [(f"_a{k}_all", f"uc_a{k}_all") for k in ACTION_TYPES] + \

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cartcast.calendar import DEFAULT_CALENDAR, Calendar, as_date, shift
 from cartcast.operators.evaluation import threshold_sweep
 from cartcast.operators.labels import candidate_labels, purchase_truth
-from cartcast.operators.matrix import assemble_matrix, feature_tables, training_matrix
+from cartcast.operators.features import sku_conversion, user_conversion
+from cartcast.operators.matrix import RATIO_WITHOUT_BASE, assemble_matrix, feature_tables, training_matrix
 from cartcast.operators.model import (BoostingSettings, auc, predict_per_category, train_gbt,
                                       train_per_category, validation_metrics)
 from cartcast.operators.ranking import rank_scores, rank_thresholds, rollup_scores, top_k_scores
@@ -161,5 +162,9 @@ def store_feature_tables(store: FeatureStore, t: Tables,
 
 
 def matrix_from_store(store: FeatureStore, t: Tables, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The training matrix assembled from stored feature tables."""
-    return assemble_matrix(store_feature_tables(store, t, cal)[1])
+    """The training matrix assembled from stored feature tables. Stored ratios
+    are null where there is nothing to divide by, so the matrix, which tells
+    buyers from others there, computes its two conversion tables itself."""
+    ratios = {"user_conversion": user_conversion(t.actions, cal.history_start, cal.cutoff, RATIO_WITHOUT_BASE),
+              "sku_conversion": sku_conversion(t.actions, cal.history_start, cal.cutoff, RATIO_WITHOUT_BASE)}
+    return assemble_matrix(store_feature_tables(store, t, cal)[1] | ratios)

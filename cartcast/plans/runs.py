@@ -10,6 +10,7 @@ shared folder a cluster names for reliable intermediate data.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cartcast.calendar import DEFAULT_CALENDAR as CAL, SCORING_CALENDAR
 from cartcast.operators import features as fx
-from cartcast.operators import dimensions, labels, matrix, quality, sampling, shares
+from cartcast.operators import dimensions, evaluation, labels, matrix, quality, sampling, shares
 from cartcast.operators import model as ml
-from cartcast.operators.stable import checkpoint_dir, stabilize
+from cartcast.operators.stable import stabilize
 from cartcast.plans import jobs
 from cartcast.sources import ingest
 from cartcast.sources.feature_store import FeatureStore
@@ -35,10 +36,19 @@ QUICK_BOOSTING = ml.BoostingSettings(max_rounds=20, patience=5, step_size=0.1,
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder for written outputs: under the checkpoint folder, else under the
-    session's warehouse folder (both are shared locations on a cluster)."""
-    d = checkpoint_dir(spark.range(0)) or spark.conf.get("spark.sql.warehouse.dir")
-    return d.rstrip("/") + "/cartcast"
+    """Folder for written outputs, the same in every session: under the folder
+    that ``spark.checkpoint.dir`` names, else the one set on the context, else
+    the warehouse."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    current = spark.sparkContext.getCheckpointDir()
+    if not configured and current:
+        configured = current.rsplit("/", 1)[0]  # Spark adds a folder of its own per session
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/cartcast"
+
+
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The output folder of one job over one source, found again by a rerun."""
+    return f"{work_root(spark)}/{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:20]}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -303,24 +313,24 @@ def predict_per_category(spark, sf_dir):
 # --- ingestion, storage and streams -----------------------------------------
 
 def ingest_actions(spark, sf_dir):
-    root = fresh_dir(spark, "ingest_actions")
+    root = lasting_dir(spark, "ingest_actions", sf_dir)
     return ingest.ingest_actions(spark, f"{sf_dir}/actions.parquet", f"{root}/log", f"{root}/quarantine")
 
 
 def ingest_comments(spark, sf_dir):
-    root = fresh_dir(spark, "ingest_comments")
+    root = lasting_dir(spark, "ingest_comments", sf_dir)
     return ingest.ingest_comments(spark, f"{sf_dir}/comments.parquet", f"{root}/table", f"{root}/quarantine")
 
 
 def action_stream_ingest(spark, sf_dir):
-    root = fresh_dir(spark, "action_stream_ingest")
+    root = lasting_dir(spark, "action_stream_ingest", sf_dir)
     streams.action_stream_ingest(spark, sf_dir, f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint",
                                  file_glob="actions.parquet")
     return ingest.read_action_log(spark, f"{root}/log")
 
 
 def stream_user_sku_counts(spark, sf_dir):
-    root = fresh_dir(spark, "stream_user_sku_counts")
+    root = lasting_dir(spark, "stream_user_sku_counts", sf_dir)
     return streams.stream_user_sku_counts(spark, sf_dir, f"{root}/partials", f"{root}/checkpoint",
                                           file_glob="actions.parquet")
 
@@ -343,3 +353,27 @@ def per_category_purchase_job(spark, sf_dir):
     res = jobs.per_category_purchase_job(_t(spark, sf_dir), f"{root}/score", f"{root}/submission",
                                          settings=QUICK_BOOSTING)
     return res.submission
+
+
+# --- storage and coverage --------------------------------------------------------
+
+def candidate_coverage(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return evaluation.candidate_coverage(t.actions, t.products, E)
+
+
+def narrow_numeric_types(spark, sf_dir):
+    """Writes all four tables with narrowed integer columns, reports what that
+    saves, and checks the way back to the declared types."""
+    t = _t(spark, sf_dir)
+    tables = {name: getattr(t, name) for name in ("actions", "products", "users", "comments")}
+    out = fresh_dir(spark, "narrow_tables")
+    for name, df in tables.items():
+        quality.narrow_numeric_types(df, quality.column_profile({name: df})).write.parquet(f"{out}/{name}")
+    return quality.narrowing_report(tables)
+
+
+def score_matrix_features(spark, sf_dir):
+    """The matrix a week later, whose candidates are scored."""
+    t = _t(spark, sf_dir)
+    return matrix.training_matrix(t.actions, t.products, t.users, t.comments, SCORING_CALENDAR)

@@ -130,9 +130,9 @@ class Tables:
         return self._get("comments")
 
     def input_version(self) -> str:
-        """A version tag for the inputs: the files that back the four tables."""
-        import hashlib
-        files = []
-        for name in ("actions", "products", "users", "comments"):
-            files.extend(sorted(self._get(name).inputFiles()))
-        return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+        """A version tag for the inputs: path, length and modification time of
+        the files that back the four tables, so a replaced file changes it."""
+        paths = [self.path(name) for name in SCHEMAS]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"

@@ -1,11 +1,13 @@
 """Window edges, decay, nulls, repeats and unknown keys on hand-built rows,
 plus properties of the count, share and matrix operators on real tables."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.calendar import Calendar
 from cartcast.calendar import DEFAULT_CALENDAR as CAL
 from cartcast.operators import features as fx
 from cartcast.operators import labels, matrix, shares
@@ -176,13 +178,25 @@ def test_model_inputs(spark, sf001):
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_shared_scan_gives_the_same_tables(spark, data_dir, sf):
     t = Tables(spark, f"{data_dir}/{sf}")
-    for cal in (CAL, CAL.later(7)):
-        shared = matrix.feature_tables(t.actions, t.products, t.users, t.comments, cal, shared_scan=True)
-        separate = matrix.feature_tables(t.actions, t.products, t.users, t.comments, cal, shared_scan=False)
-        for name in shared:
-            cols = separate[name].columns
-            assert shared[name].columns == cols or sorted(shared[name].columns) == sorted(cols), name
-            assert rows_of(shared[name].select(*cols)) == rows_of(separate[name]), name
+    short_history = Calendar(dt.date(2018, 3, 1), dt.date(2018, 3, 12), history_start=dt.date(2018, 2, 25))
+    for cal in (CAL, CAL.later(7), short_history):
+        s, e, h = cal.feature_start, cal.cutoff, cal.history_start
+        shared = matrix.feature_tables(t.actions, t.products, t.users, t.comments, cal)
+        separate = {
+            "candidate_labels": labels.candidate_labels(t.actions, t.products, e, cal.candidate_days, cal.label_days),
+            "user_sku_trailing": fx.user_sku_trailing(t.actions, e),
+            "user_conversion": fx.user_conversion(t.actions, h, e),
+            "sku_conversion": fx.sku_conversion(t.actions, h, e),
+            "user_cate_trailing": fx.user_cate_trailing(t.actions, t.products, s, e),
+            "decayed_activity": fx.decayed_activity(t.actions, t.products, s, e)}
+        for name, table in separate.items():
+            assert rows_of(shared[name].select(*table.columns)) == rows_of(table), name
+
+
+def test_matrix_tells_buyers_without_follows_from_others(spark):
+    actions = actions_df(spark, [(1, 1, "2018-04-08 10:00:00", 2), (2, 1, "2018-04-08 10:00:00", 1)])
+    found = matrix.training_matrix(actions, products_df(spark, [(1, 1, 1, 1)]), users_df(spark, []), comments_df(spark, []))
+    assert {r.user_id: r.user_action_3_ratio for r in found.collect()} == {1: 1e9, 2: 0.0}
 
 
 def test_approx_summary_stays_close_to_exact(spark, data_dir):
@@ -197,7 +211,6 @@ def test_approx_summary_stays_close_to_exact(spark, data_dir):
 
 
 def test_window_bounds_cross_month_and_year_ends(spark):
-    import datetime as dt
     from cartcast.operators import quality
     acts = actions_df(spark, [(1, 1, "2018-03-01 08:00:00", 1), (1, 1, "1970-01-01 00:00:00", 1),
                               (1, 1, None, 1)])
