@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cartcast.llm import (backoff_model, decontaminate, line_cleaning, line_templates, near_duplicates, packing,
                           quality_model, secret_ledger, token_files, url_filter)
@@ -22,7 +23,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def crc32_of(data: pd.Series) -> pd.Series:
     """Unsigned CRC-32 of binary values."""
     return data.map(zlib.crc32).astype(np.int64)
