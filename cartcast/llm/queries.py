@@ -6,29 +6,18 @@ page or piece, with short digests in place of long texts and id arrays.
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from cartcast.llm import (backoff_model, decontaminate, line_cleaning, line_templates, near_duplicates, packing,
                           quality_model, secret_ledger, token_files, url_filter)
-from cartcast.llm.workspace import new_folder, shared_root, store
+from cartcast.llm.workspace import new_folder, store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@F.pandas_udf(LongType())
-def crc32_of(data: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of binary values."""
-    return data.map(zlib.crc32).astype(np.int64)
-
-
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules per document."""
     judged = line_cleaning.clean_lines(_table(spark, folder, "documents"))
@@ -37,9 +26,10 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets found per document, with every span as kind:start:end."""
+    """Secrets found per document, with every span as kind:start:end. The
+    ledger is a new one, so each call scans the whole table."""
     docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = secret_ledger.scan_versions(docs, f"{shared_root(spark)}/secret-ledger")
+    found = secret_ledger.scan_versions(docs, new_folder(spark, "secret-ledger"))
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_ledger.BASE_KINDS))
@@ -56,7 +46,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     placed = packing.pack_documents(_table(spark, folder, "documents"))
-    return placed.select("doc_id", "piece", "start", "length", crc32_of("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +54,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), out)
     return token_files.read_token_files(spark, out).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), crc32_of("ids").alias("ids_crc32"))
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
