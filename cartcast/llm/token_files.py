@@ -28,9 +28,15 @@ from cartcast.llm.tokenization import default_tokenizer, encoder
 MAGIC = b"EFTOKENS"
 SAMPLE = 512
 IDS_PER_FILE = 4_000_000
+MOST_TASKS = 10_000
 FILE_ROW = "name string, n_documents long, n_ids long"
 
 
+def _address(folder: str) -> str:
+    """``folder`` as Arrow's file systems take it."""
+    return folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "", 1)
+
+
 def _padded(data: bytes) -> bytes:
     return data + bytes(-len(data) % 8)
 
@@ -120,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, *, tokenizer: str | None = N
     writes under new names; only the files of the returned list count.
     """
     path = tokenizer or default_tokenizer()
-    target = folder if "://" in folder or folder.startswith("/") else folder.replace("file:", "", 1)
+    target = _address(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = pafs.FileSystem.from_uri(f"{target}/tokens")
@@ -155,29 +161,31 @@ def write_token_files(docs: DataFrame, folder: str, *, tokenizer: str | None = N
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder of token files: doc_id, start (ids of all
-    documents before it) and ids (unsigned 32-bit, little-endian)."""
+    documents before it) and ids (unsigned 32-bit, little-endian). Each task
+    opens its files one after another."""
     files = spark.read.parquet(f"{folder}/files")
+    target = _address(folder)
     # One row per few million ids, so the list is short enough for one place.
     starts, at = [], 0
     for row in files.orderBy("name").select("name", "n_ids").collect():
         starts.append((row.name, at))
         at += row.n_ids
-    first = spark.createDataFrame(starts, "name string, first long")
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(f"{folder}/tokens")
-           .select(F.element_at(F.split("path", "/"), -1).alias("name"), "content"))
+    tasks = min(max(len(starts), 1), MOST_TASKS)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                file = TokenFile(content.as_py())
-                ends = file.ends.all()
-                begins = np.concatenate([[0], ends[:-1]])
-                for at in range(0, len(ends), 1000):
-                    docs = range(at, min(at + 1000, len(ends)))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([None if file.doc_ids[i] == -1 << 63 else int(file.doc_ids[i]) for i in docs], pa.int64()),
-                        pa.array([first + int(begins[i]) for i in docs], pa.int64()),
-                        pa.array([file.ids[begins[i]:ends[i]].astype("<u4").tobytes() for i in docs], pa.binary())],
-                        names=["doc_id", "start", "ids"])
-
-    return raw.join(first, "name").select("first", "content").mapInArrow(decode, "doc_id long, start long, ids binary")
+        fs, root = pafs.FileSystem.from_uri(f"{target}/tokens")
+        for name, first in ((n, f) for b in batches for n, f in zip(*(c.to_pylist() for c in b.columns))):
+            with fs.open_input_file(f"{root}/{name}") as stored:
+                file = TokenFile(stored.read())
+            ends = file.ends.all()
+            begins = np.concatenate([[0], ends[:-1]])
+            for at in range(0, len(ends), 256):
+                docs = range(at, min(at + 256, len(ends)))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([None if file.doc_ids[i] == -1 << 63 else int(file.doc_ids[i]) for i in docs], pa.int64()),
+                    pa.array([first + int(begins[i]) for i in docs], pa.int64()),
+                    pa.array([file.ids[begins[i]:ends[i]].astype("<u4").tobytes() for i in docs], pa.binary())],
+                    names=["doc_id", "start", "ids"])
+
+    listed = spark.createDataFrame(starts, "name string, first long").repartition(tasks)
+    return listed.mapInArrow(decode, "doc_id long, start long, ids binary")

@@ -2,14 +2,14 @@
 
 Encoding a word is far dearer than looking it up, and most words of a corpus
 are repeats. A text is therefore cut before its spaces and line breaks, where a
-byte-level tokenizer cuts it anyway, and each piece is encoded once per worker.
+byte-level tokenizer cuts it anyway, and common pieces are encoded once per
+worker. A piece of letters is one word to the tokenizer, so it goes straight to
+the tokenizer's merge model.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain, filterfalse
 from struct import pack
 
 import numpy as np
@@ -17,8 +17,13 @@ import numpy as np
 END_OF_TEXT_ID = 2
 END = pack("<I", END_OF_TEXT_ID)
 CACHED_PIECES = 1_000_000
-# Next to other white space, a space or line break may belong to either side.
-SPACE_RUN = re.compile(r"[ \n]\s|\s[ \n]|\x00")
+MARKS = ",.;:!?"
+
+# Byte-level vocabularies write a printable byte as its Latin-1 character and
+# the others, in order, as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+SPACE_CHAR = chr(BYTE_CHARS[ord(" ")])
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -28,33 +33,65 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class SpaceRun(Exception):
+    """A piece borders on more white space, where the cut may be wrong."""
+
+
+class Pieces(dict):
+    """Ids of pieces of text as bytes; the first ``CACHED_PIECES`` are kept,
+    which hold the common ones."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.line_break = self.whole("\n")
+
+    def whole(self, text: str) -> bytes:
+        """Ids of any text, by the tokenizer as a whole."""
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.removeprefix(" ").isalpha():
+            if piece.isascii():
+                written = piece.replace(" ", SPACE_CHAR)
+            else:
+                written = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            tokens = self.merge(written)
+            ids = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        elif piece[-1:].isspace() or piece[1:2].isspace():
+            raise SpaceRun
+        elif piece[:1] == "\n":
+            ids = self.line_break + self[piece[1:]]
+        elif piece[-1:] in MARKS and (word := piece.rstrip(MARKS))[-1:].isalnum():
+            ids = self[word] + self[piece[len(word):]]
+        else:
+            ids = self.whole(piece)
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with one byte-level vocabulary file."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known = Pieces(Tokenizer.from_file(path))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(f)}I", *f.ids) for f in found]
+    def _ids(self, text: str) -> bytes:
+        if "\0" not in text:
+            pieces = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
+            try:
+                return b"".join(map(self.known.__getitem__, pieces))
+            except SpaceRun:
+                pass
+        return self.known.whole(text)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of every text followed by the end id; a null text is empty."""
-        pieces = [None if t and SPACE_RUN.search(t) else
-                  (t or "").replace("\n", "\0\n").replace(" ", "\0 ").split("\0") for t in texts]
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(filter(None, pieces)))))
-        full = len(self.known) >= CACHED_PIECES
-        self.known.update(zip(new, self._encode(new)))
-        look_up = self.known.__getitem__
-        ids = [np.frombuffer((self._encode([t])[0] if p is None else b"".join(map(look_up, p))) + END, "<u4")
-               for t, p in zip(texts, pieces)]
-        if full:  # the first million hold the common ones
-            for piece in new:
-                del self.known[piece]
-        return ids
+        return [np.frombuffer(self._ids(text or "") + END, "<u4") for text in texts]
 
 
 def encoder(path: str) -> Encoder:
