@@ -7,6 +7,11 @@ such fields; in lines of eight words or more, one quarter of the remaining
 words may vary too. A line belongs to one template per quarter, so two lines
 that differ within one quarter share a template without being compared.
 
+Short lines may agree by chance, so their templates must occur in many
+documents to count as recurring. A line of 50 words or more doesn't, and two
+documents are enough. If over a quarter of its words are variable fields, as in
+a table row, this holds for the line as a whole and not for its templates.
+
 Only hashes of templates are grouped, never the lines, and a template that a
 third of all lines share is counted before it is moved.
 """
@@ -25,35 +30,47 @@ VARIABLE_WORD = f"(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D]*?(?:{VARIABLE})[^\
 LEADING = 2
 QUARTERS = 4
 SHORT_LINE = 8
+LONG_LINE = 50
+FIELD = "<*>"
+
+
+def _marked(template: Column, telling: Column) -> Column:
+    """The hash with its lowest bit telling whether two documents are enough."""
+    return template.bitwiseAND(F.lit(-2)).bitwiseOR(telling)
 
 
 def templates(line: Column) -> Column:
     """Hashes of the templates a line belongs to; none for a blank line."""
     trimmed = F.btrim(line, F.lit(SPACES))
-    masked = F.when(trimmed.rlike(VARIABLE), F.regexp_replace(trimmed, VARIABLE_WORD, "<*>")).otherwise(trimmed)
+    masked = F.when(trimmed.rlike(VARIABLE), F.regexp_replace(trimmed, VARIABLE_WORD, FIELD)).otherwise(trimmed)
     words = F.split(masked, SPACE_RUN)
 
     def parts(w):
-        """Number of words, leading words, and each quarter of the others."""
+        """Number of words, leading words, and each quarter of the others; then
+        0 for a line that isn't long, 1 for a long one and 2 if that has many fields."""
         n = F.size(w)
         step = F.ceil((n - LEADING) / F.lit(QUARTERS)).cast("int")
         quarters = [F.xxhash64(F.slice(w, step * i + LEADING + 1, step)) for i in range(QUARTERS)]
-        return F.when(n >= SHORT_LINE, F.array(F.xxhash64(n, F.slice(w, 1, LEADING)), *quarters)).otherwise(
+        kind = F.when(n < LONG_LINE, 0).when(F.size(F.array_remove(w, FIELD)) * 4 >= n * 3, 1).otherwise(2).cast("bigint")
+        return F.when(n >= SHORT_LINE, F.array(F.xxhash64(n, F.slice(w, 1, LEADING)), *quarters, kind)).otherwise(
             F.array(F.xxhash64(n, w)))
 
     def combined(p):
-        varying = [F.xxhash64(F.lit(i), *(F.get(p, F.lit(j)) for j in range(QUARTERS + 1) if j != i + 1))
-                   for i in range(QUARTERS)]
-        return F.when(F.size(p) > 1, F.array(*varying)).otherwise(p)
+        kind = F.get(p, F.lit(QUARTERS + 1))
+        varying = [_marked(F.xxhash64(F.lit(i), *(F.get(p, F.lit(j)) for j in range(QUARTERS + 1) if j != i + 1)),
+                           kind.bitwiseAND(F.lit(1))) for i in range(QUARTERS)]
+        return (F.when(F.size(p) == 1, F.array(_marked(F.get(p, F.lit(0)), F.lit(0))))
+                .when(kind == 2, F.array(*varying, _marked(F.xxhash64(trimmed), F.lit(1)))).otherwise(F.array(*varying)))
 
     # One-element arrays hold what several later steps use, so that it is computed once.
     found = F.transform(F.transform(F.array(words), parts), combined)
     return F.when(trimmed != "", F.get(found, F.lit(0))).otherwise(F.array().cast("array<bigint>"))
 
 
-def drop_recurring_lines(docs: DataFrame, *, min_documents: int = 10) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, *, min_documents: int = 10, min_documents_long: int = 2) -> DataFrame:
     """Remove lines whose template occurs in ``min_documents`` rows or more of
-    ``docs`` (doc_id, text, any others).
+    ``docs`` (doc_id, text, any others), or in ``min_documents_long`` rows if
+    they have 50 words or more.
 
     The document with the smallest doc_id keeps the lines, so nothing vanishes
     from the corpus altogether. Returns per row ``document`` (its columns as
@@ -71,7 +88,8 @@ def drop_recurring_lines(docs: DataFrame, *, min_documents: int = 10) -> DataFra
                                F.transform(lines, templates).alias("lines")).where("lines IS NOT NULL"), "line-templates")
     recurring = store(parsed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
                       .groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                      .where(F.col("n") >= min_documents).select("template", "first_doc"), "recurring-templates")
+                      .where(F.col("n") >= F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, min_documents_long)
+                             .otherwise(min_documents)).select("template", "first_doc"), "recurring-templates")
     placed = parsed.select("doc_id", "version", F.posexplode("lines").alias("line", "template")).select(
         "doc_id", "version", "line", F.explode("template").alias("template"))
     found = (placed.join(recurring, "template").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm import decontaminate, line_cleaning, line_templates, near_duplicates, packing
 from cartcast.llm.words import SPACES
-from cartcast.llm.workspace import mark, new_folder, release
+from cartcast.llm.workspace import mark, new_folder, release, store
 
 
 def _with_text(judged: DataFrame, keep: Column, text: str, columns: list[str]) -> DataFrame:
@@ -32,22 +32,31 @@ def clean_by_line(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _with_text(line_cleaning.clean_lines(docs), F.col("kept"), "clean_text", docs.columns)
 
 
+def _without_lines(kept: DataFrame, columns: list[str]) -> DataFrame:
+    left = (F.col("n_dropped") == 0) | (F.btrim(F.col("kept_text"), F.lit(SPACES)) != "")
+    return _with_text(kept, left, "kept_text", columns)
+
+
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that recur in ten documents or more stay in the first one only.
-    Documents left without a word by this go."""
-    kept = line_templates.drop_recurring_lines(docs)
-    left = (F.col("n_dropped") == 0) | (F.btrim(F.col("kept_text"), F.lit(SPACES)) != "")
-    return _with_text(kept, left, "kept_text", docs.columns)
+    Documents left without a word by this go.
+
+    Long lines of fewer documents wait until near-duplicates are gone: a copy
+    that has lost its long lines no longer resembles its original.
+    """
+    return _without_lines(line_templates.drop_recurring_lines(docs, min_documents_long=10), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest doc_id
-    stays. Rows that share a doc_id count as one document; those without one stay."""
+    stays. Rows that share a doc_id count as one document; those without one stay.
+    Of the documents left, only the first keeps a long line that several share."""
     groups = near_duplicates.near_duplicates(docs)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
     nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("nameless")
-    return (docs.join(dropped, "doc_id", "left_anti").select(*docs.columns, nameless)
-            .dropDuplicates(["doc_id", "nameless"]).select(*docs.columns))
+    left = store(docs.join(dropped, "doc_id", "left_anti").select(*docs.columns, nameless)
+                 .dropDuplicates(["doc_id", "nameless"]).select(*docs.columns), "distinct-documents")
+    return _without_lines(line_templates.drop_recurring_lines(left), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
