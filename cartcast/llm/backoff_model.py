@@ -124,7 +124,7 @@ def score_block(docs: pd.DataFrame, totals: pd.DataFrame, order: int, prior: flo
         "score": [walk(arcs, failures, seen, a, b) for a, b in spans]})
 
 
-def score_texts(docs: DataFrame, *, order: int = 2, prior: float = 500.0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, *, order: int = 3, prior: float = 2000.0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held_out) with a model of the
     rows that are not held out.
 
