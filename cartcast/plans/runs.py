@@ -51,6 +51,12 @@ def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{work_root(spark)}/{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:20]}"
 
 
+def stream_dir(spark: SparkSession, name: str, sf_dir: str) -> str:
+    """The output folder of one stream over one version of the action log. A
+    stream skips paths it has read, so a replaced file needs a new folder."""
+    return lasting_dir(spark, name, f"{sf_dir.rstrip('/')}/{_t(spark, sf_dir).input_version('actions')}")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
@@ -323,14 +329,14 @@ def ingest_comments(spark, sf_dir):
 
 
 def action_stream_ingest(spark, sf_dir):
-    root = lasting_dir(spark, "action_stream_ingest", sf_dir)
+    root = stream_dir(spark, "action_stream_ingest", sf_dir)
     streams.action_stream_ingest(spark, sf_dir, f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint",
                                  file_glob="actions.parquet")
     return ingest.read_action_log(spark, f"{root}/log")
 
 
 def stream_user_sku_counts(spark, sf_dir):
-    root = lasting_dir(spark, "stream_user_sku_counts", sf_dir)
+    root = stream_dir(spark, "stream_user_sku_counts", sf_dir)
     return streams.stream_user_sku_counts(spark, sf_dir, f"{root}/partials", f"{root}/checkpoint",
                                           file_glob="actions.parquet")
 

@@ -129,10 +129,11 @@ class Tables:
     def comments(self) -> DataFrame:
         return self._get("comments")
 
-    def input_version(self) -> str:
+    def input_version(self, *names: str) -> str:
         """A version tag for the inputs: path, length and modification time of
-        the files that back the four tables, so a replaced file changes it."""
-        paths = [self.path(name) for name in SCHEMAS]
+        the files that back the named tables, all four by default, so a replaced
+        file changes it."""
+        paths = [self.path(name) for name in names or SCHEMAS]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"

@@ -26,6 +26,14 @@ def test_a_replaced_file_changes_the_input_version(spark, sf001, data_dir, scrat
     assert before != Tables(spark, scratch).input_version()
 
 
+def test_streams_read_a_replaced_file(spark, sf001, sf01, scratch):
+    for source in (sf001, sf01):
+        shutil.copy(f"{source}/actions.parquet", scratch)
+        for stream in (runs.action_stream_ingest, runs.stream_user_sku_counts):
+            assert rows_of(stream(spark, scratch).select("user_id", "sku_id").distinct()) == rows_of(
+                stream(spark, source).select("user_id", "sku_id").distinct())
+
+
 def test_narrowed_tables_restore(spark, sf001):
     users = Tables(spark, sf001).users
     narrowed = quality.narrow_numeric_types(users, quality.column_profile({"users": users}))
