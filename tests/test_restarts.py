@@ -19,16 +19,16 @@ def test_a_new_checkpoint_folder_finds_the_same_outputs(spark, sf001):
 
 def test_a_replaced_file_changes_the_input_version(spark, sf001, data_dir, scratch):
     for name in ("actions", "products", "users", "comments"):
-        shutil.copy(f"{sf001}/{name}.parquet", scratch)
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet")
     before = Tables(spark, scratch).input_version()
     assert before == Tables(spark, scratch).input_version()
-    shutil.copy(f"{data_dir}/odd/comments.parquet", scratch)
+    shutil.copyfile(f"{data_dir}/odd/comments.parquet", f"{scratch}/comments.parquet")
     assert before != Tables(spark, scratch).input_version()
 
 
 def test_streams_read_a_replaced_file(spark, sf001, sf01, scratch):
     for source in (sf001, sf01):
-        shutil.copy(f"{source}/actions.parquet", scratch)
+        shutil.copyfile(f"{source}/actions.parquet", f"{scratch}/actions.parquet")
         for stream in (runs.action_stream_ingest, runs.stream_user_sku_counts):
             assert rows_of(stream(spark, scratch).select("user_id", "sku_id").distinct()) == rows_of(
                 stream(spark, source).select("user_id", "sku_id").distinct())
