@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import (backoff_model, decontaminate, line_cleaning, line_templates, near_duplicates, packing,
-                          quality_model, secret_ledger, token_files, url_filter)
+from cartcast.llm import (backoff_model, decontaminate, lexical_search, line_cleaning, line_templates, near_duplicates,
+                          packing, personal_data, quality_model, secret_ledger, token_files, url_filter)
 from cartcast.llm.workspace import new_folder, store
 
 
@@ -25,17 +25,21 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
                          "base_failed", "kept", "n_lines", "n_removed")
 
 
+def _span_digests(kinds: tuple[str, ...]) -> list[Column]:
+    """Per base kind its number of spans, a hash of them all, and all spans as kind:start:end."""
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return [*map(count, kinds), F.sha2(named(base), 256).alias("base_sha256"), named(F.col("spans")).alias("spans")]
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found per document, with every span as kind:start:end. The
     ledger is a new one, so each call scans the whole table."""
     docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
     found = secret_ledger.scan_versions(docs, new_folder(spark, "secret-ledger"))
-    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    base = F.filter("spans", lambda s: s["kind"].isin(*secret_ledger.BASE_KINDS))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return found.select(F.col("path").alias("doc_id"), *[count(k) for k in secret_ledger.BASE_KINDS],
-                        F.sha2(named(base), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
+    return found.select(F.col("path").alias("doc_id"), *_span_digests(secret_ledger.BASE_KINDS))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +95,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~_held_out(4)).select("doc_id", F.col("quality").alias("label"))
     scored = quality_model.score(measured, quality_model.fit(measured.join(labels, "doc_id")))
     return scored.select("doc_id", _held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found per document, with every span as kind:start:end."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_span_digests(personal_data.BASE_KINDS))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
