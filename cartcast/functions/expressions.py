@@ -69,21 +69,7 @@ def pair_key(user_col: str = "user_id", sku_col: str = "sku_id") -> Column:
     return F.concat_ws("-", F.col(user_col).cast("string"), F.col(sku_col).cast("string"))
 
 
-def window_start(cutoff: Column, days) -> Column:
-    """Start date of the window of ``days`` days that ends at ``cutoff``."""
-    return F.date_sub(cutoff, days)
-
-
 def action_indicator_columns(types=ACTION_TYPES, prefix: str = "action_") -> list[Column]:
     """One 0/1 column per action type; every type gets a column whether or
     not it occurs."""
     return [(F.col("type") == k).cast("int").alias(f"{prefix}{k}") for k in types]
-
-
-def count_of_type(k: int, cond: Column | None = None) -> Column:
-    """Number of rows of action type ``k`` (and ``cond`` when given), as a
-    bigint; 0 for a group with none."""
-    c = F.col("type") == k
-    if cond is not None:
-        c = c & cond
-    return F.count_if(c)

@@ -45,6 +45,13 @@ def feature_columns(columns=None) -> list[str]:
     return [c for c in columns if c not in ("sku_id", "label")]
 
 
+def with_category(labels: DataFrame, products: DataFrame) -> DataFrame:
+    """Labelled pairs with their ``cate`` as in the matrix, 0 for an unknown sku:
+    all that sampling needs of it."""
+    return labels.join(products.select("sku_id", "cate"), "sku_id", "left").select(
+        "user_id", "sku_id", "label", F.coalesce("cate", F.lit(0)).cast("long").alias("cate"))
+
+
 def fill_and_cast(df: DataFrame) -> DataFrame:
     """Set every gap left by the left joins to 0 and make ids integers."""
     filled = df.na.fill(0)
@@ -122,9 +129,9 @@ def training_matrix(actions: DataFrame, products: DataFrame, users: DataFrame,
     return assemble_matrix(feature_tables(actions, products, users, comments, cal, RATIO_WITHOUT_BASE))
 
 
-def model_inputs(spark: SparkSession, matrix: DataFrame) -> DataFrame:
-    """The ordered features of ``matrix`` with their categorical flags."""
-    rows = [(i + 1, c, c in CATEGORICAL_FEATURES) for i, c in enumerate(feature_columns(matrix.columns))]
+def model_inputs(spark: SparkSession) -> DataFrame:
+    """The ordered features of the matrix with their categorical flags."""
+    rows = [(i + 1, c, c in CATEGORICAL_FEATURES) for i, c in enumerate(feature_columns())]
     schema = StructType([StructField("position", IntegerType(), False),
                          StructField("feature", StringType(), False),
                          StructField("categorical", BooleanType(), False)])

@@ -29,12 +29,6 @@ from cartcast.streaming import actions as streams
 
 S, E, H = CAL.feature_start, CAL.cutoff, CAL.history_start
 
-# Settings of the runnable model entry points: fewer, larger boosting steps
-# than the full job defaults, so that a run finishes in minutes.
-QUICK_BOOSTING = ml.BoostingSettings(max_rounds=20, patience=5, step_size=0.1,
-                                     min_instances_per_node=20)
-
-
 def work_root(spark: SparkSession) -> str:
     """Folder for written outputs, the same in every session: under the folder
     that ``spark.checkpoint.dir`` names, else the one set on the context, else
@@ -216,104 +210,84 @@ def training_matrix(spark, sf_dir):
 
 
 def model_inputs(spark, sf_dir):
-    return matrix.model_inputs(spark, training_matrix(spark, sf_dir))
+    return matrix.model_inputs(spark)
 
 
 # --- sampling and model preparation -------------------------------------------
 
-def _matrices(spark, sf_dir):
+def _labelled(spark, sf_dir, cal=CAL):
+    """The rows of a matrix without its features: keys, label and category."""
     t = _t(spark, sf_dir)
-    return (matrix.training_matrix(t.actions, t.products, t.users, t.comments, CAL),
-            matrix.training_matrix(t.actions, t.products, t.users, t.comments, SCORING_CALENDAR))
+    return stabilize(matrix.with_category(labels.candidate_labels(t.actions, t.products, cal.cutoff), t.products))
+
+
+def _matrices(spark, sf_dir):
+    return jobs.build_matrices(_t(spark, sf_dir), CAL)
 
 
 def trainable_categories(spark, sf_dir):
-    train, score = _matrices(spark, sf_dir)
-    return sampling.trainable_categories(train, score)
+    return sampling.trainable_categories(_labelled(spark, sf_dir), _labelled(spark, sf_dir, SCORING_CALENDAR))
 
 
 def stratified_split(spark, sf_dir):
-    split = sampling.stratified_split(training_matrix(spark, sf_dir), seed=4)
-    return split.select("user_id", "sku_id", "label", "cate", "is_validation")
+    return sampling.stratified_split(_labelled(spark, sf_dir), seed=4).select("user_id", "sku_id", "label", "cate", "is_validation")
 
 
 def class_weights(spark, sf_dir):
-    return sampling.class_weights(sampling.stratified_split(training_matrix(spark, sf_dir), seed=4))
+    return sampling.class_weights(sampling.stratified_split(_labelled(spark, sf_dir), seed=4))
 
 
 def downsample_negatives(spark, sf_dir):
-    return sampling.downsample_negatives(candidate_labels(spark, sf_dir), percent=1.0, seed=0)
+    return sampling.downsample_negatives(stabilize(candidate_labels(spark, sf_dir)), percent=1.0, seed=0)
+
+
+def _split(spark, sf_dir):
+    return stabilize(sampling.stratified_split(stabilize(training_matrix(spark, sf_dir)), seed=4))
 
 
 def encode_categoricals(spark, sf_dir):
     """The learned encodings: one row per (column, value) with its training
     rows, positives and smoothed mean label."""
-    split = stabilize(sampling.stratified_split(training_matrix(spark, sf_dir), seed=4))
-    enc = ml.encode_categoricals(split.where(~F.col("is_validation")))
-    m, prior = F.lit(enc.smoothing), F.lit(enc.prior)
-    out = None
-    for c, st in enc.stats.items():
-        part = (st.groupBy(F.col(c).alias("value")).agg(F.sum("_n").cast("long").alias("train_rows"),
-                                                        F.sum("_s").cast("long").alias("positives"))
-                .select(F.lit(c).alias("feature"), "value", "train_rows", "positives",
-                        ((F.col("positives") + m * prior) / (F.col("train_rows") + m)).alias("encoding")))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _fit(spark, sf_dir):
-    split = stabilize(sampling.stratified_split(training_matrix(spark, sf_dir), seed=4))
-    return split, ml.train_gbt(split, QUICK_BOOSTING)
+    return ml.encoding_table(ml.encode_categoricals(_split(spark, sf_dir).where(~F.col("is_validation"))))
 
 
 def train_gbt(spark, sf_dir):
-    """Fit summary: best round, trees, validation AUC and log loss."""
-    split, fitted = _fit(spark, sf_dir)
-    metrics = ml.validation_metrics(fitted.score(split))
-    return metrics.select("part", "rows", "positives", "auc", "logloss",
-                          F.lit(fitted.best_round).alias("best_round"),
-                          F.lit(fitted.model.getNumTrees).alias("trees"))
+    """Fit summary: AUC and log loss of training and validation rows, and per fit
+    the best round and the round at which patience ran out."""
+    split = _split(spark, sf_dir)
+    model = ml.train_gbt(split)
+    fits = model.fits.select("fit", "best_round", F.size("curve").alias("rounds"))
+    metrics = ml.validation_metrics(model.score(split, ["label", "is_validation"]))
+    return metrics.join(F.broadcast(fits.agg(F.sort_array(F.collect_list(F.struct("fit", "best_round", "rounds"))).alias("fits"))))
 
 
 def boosting_round_curve(spark, sf_dir):
-    split, fitted = _fit(spark, sf_dir)
-    return ml.boosting_round_curve(fitted, split)
+    return ml.boosting_round_curve(ml.train_gbt(_split(spark, sf_dir), refit=True))
 
 
 def predict_scores(spark, sf_dir):
-    split, fitted = _fit(spark, sf_dir)
-    t = _t(spark, sf_dir)
-    score = matrix.training_matrix(t.actions, t.products, t.users, t.comments, SCORING_CALENDAR)
-    return (fitted.score(split).select(F.lit("train").alias("matrix"), "user_id", "sku_id", "pred_prob")
-            .unionByName(fitted.score(score).select(F.lit("score").alias("matrix"), "user_id", "sku_id",
-                                                    "pred_prob")))
-
-
-def _category_models(spark, sf_dir):
     train, score = _matrices(spark, sf_dir)
-    train, score = stabilize(train), stabilize(score)
-    cats = sampling.trainable_categories(train, score)
-    categories = sorted(r["cate"] for r in cats.select("cate").collect())
-    split = stabilize(sampling.stratified_split(train.join(cats.select("cate"), "cate", "left_semi"),
-                                                seed=4, by="cate"))
-    return train, score, split, ml.train_per_category(split, categories, QUICK_BOOSTING)
+    model = ml.train_gbt(stabilize(sampling.stratified_split(train, seed=4)))
+    rows = [model.score(m, ["user_id", "sku_id"]).select(F.lit(name).alias("matrix"), "user_id", "sku_id", "pred_prob")
+            for name, m in (("train", train), ("score", score))]
+    return rows[0].unionByName(rows[1])
 
 
 def train_per_category(spark, sf_dir):
-    _, _, split, models = _category_models(spark, sf_dir)
-    aucs = jobs.category_auc(split, models)
-    counts = (split.groupBy("cate").agg(F.count_if(~F.col("is_validation")).alias("train_rows"),
-                                        F.count_if(F.col("is_validation")).alias("validation_rows")))
-    report = spark.createDataFrame([(c, a) for c, a in sorted(aucs.items())], "cate long, validation_auc double")
-    return counts.join(report, "cate").select("cate", "train_rows", "validation_rows", "validation_auc")
+    train, score = _matrices(spark, sf_dir)
+    split, model = jobs.fit_categories(train, score)
+    counts = split.groupBy("cate").agg(F.count_if(~F.col("is_validation")).alias("train_rows"),
+                                       F.count_if("is_validation").alias("validation_rows"))
+    return counts.join(jobs.category_auc(split, model), "cate", "left").select(
+        "cate", "train_rows", "validation_rows", F.col("auc").alias("validation_auc"))
 
 
 def predict_per_category(spark, sf_dir):
-    train, score, _, models = _category_models(spark, sf_dir)
-    cols = ["matrix", "user_id", "sku_id", "cate", "pred_prob"]
-    return (ml.predict_per_category(train, models).withColumn("matrix", F.lit("train")).select(*cols)
-            .unionByName(ml.predict_per_category(score, models).withColumn("matrix", F.lit("score"))
-                         .select(*cols)))
+    train, score = _matrices(spark, sf_dir)
+    _, model = jobs.fit_categories(train, score)
+    rows = [model.score(m, ["user_id", "sku_id", "cate"]).select(F.lit(name).alias("matrix"), "user_id", "sku_id", "cate", "pred_prob")
+            for name, m in (("train", train), ("score", score))]
+    return rows[0].unionByName(rows[1])
 
 
 # --- ingestion, storage and streams -----------------------------------------
@@ -349,16 +323,23 @@ def feature_materialization(spark, sf_dir):
 
 def global_purchase_job(spark, sf_dir):
     root = fresh_dir(spark, "global_purchase_job")
-    res = jobs.global_purchase_job(_t(spark, sf_dir), f"{root}/score", f"{root}/submission",
-                                   settings=QUICK_BOOSTING)
-    return res.submission
+    return jobs.global_purchase_job(_t(spark, sf_dir), f"{root}/score", f"{root}/submission", f"{root}/report").submission
 
 
 def per_category_purchase_job(spark, sf_dir):
     root = fresh_dir(spark, "per_category_purchase_job")
-    res = jobs.per_category_purchase_job(_t(spark, sf_dir), f"{root}/score", f"{root}/submission",
-                                         settings=QUICK_BOOSTING)
-    return res.submission
+    return jobs.per_category_purchase_job(_t(spark, sf_dir), f"{root}/score", f"{root}/submission", f"{root}/report").submission
+
+
+def next_week_evaluation(spark, sf_dir):
+    return jobs.next_week_evaluation(_t(spark, sf_dir), CAL)
+
+
+def daily_scoring_job(spark, sf_dir):
+    """Likely buyers on each of eight days, from a model stored before the first."""
+    root, t = fresh_dir(spark, "daily_scoring_job"), _t(spark, sf_dir)
+    jobs.store_purchase_model(t, f"{root}/model", CAL.later(-7))
+    return jobs.daily_scores(t, f"{root}/model", [CAL.later(days) for days in range(8)], f"{root}/submissions")
 
 
 # --- storage and coverage --------------------------------------------------------
@@ -369,14 +350,11 @@ def candidate_coverage(spark, sf_dir):
 
 
 def narrow_numeric_types(spark, sf_dir):
-    """Writes all four tables with narrowed integer columns, reports what that
-    saves, and checks the way back to the declared types."""
+    """Writes all four tables with narrowed integer columns, reads them back and
+    reports what that saves and which values have changed."""
     t = _t(spark, sf_dir)
-    tables = {name: getattr(t, name) for name in ("actions", "products", "users", "comments")}
-    out = fresh_dir(spark, "narrow_tables")
-    for name, df in tables.items():
-        quality.narrow_numeric_types(df, quality.column_profile({name: df})).write.parquet(f"{out}/{name}")
-    return quality.narrowing_report(tables)
+    return quality.narrow_tables({name: getattr(t, name) for name in ("actions", "products", "users", "comments")},
+                                 fresh_dir(spark, "narrow_tables"))
 
 
 def score_matrix_features(spark, sf_dir):

@@ -168,7 +168,7 @@ def test_matrix_has_no_leakage_and_one_row_per_candidate(spark, sf001):
 
 def test_model_inputs(spark, sf001):
     t = Tables(spark, sf001)
-    mi = matrix.model_inputs(spark, matrix.training_matrix(t.actions, t.products, t.users, t.comments))
+    mi = matrix.model_inputs(spark)
     rows = mi.orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, 110))
     assert rows[0]["feature"] == "user_id"

@@ -34,12 +34,14 @@ def test_streams_read_a_replaced_file(spark, sf001, sf01, scratch):
                 stream(spark, source).select("user_id", "sku_id").distinct())
 
 
-def test_narrowed_tables_restore(spark, sf001):
+def test_narrowed_tables_restore(spark, sf001, scratch):
     users = Tables(spark, sf001).users
     narrowed = quality.narrow_numeric_types(users, quality.column_profile({"users": users}))
     assert narrowed.schema["age"].dataType.simpleString() == "tinyint"
     assert rows_of(quality.restore_types(narrowed, users)) == rows_of(users)
-    assert all(r.changed_values == 0 and r.narrow_bytes <= r.declared_bytes for r in quality.narrowing_report({"users": users}).collect())
+    assert all(r.changed_values == 0 and r.narrow_bytes <= r.declared_bytes for r in quality.narrow_tables({"users": users}, scratch).collect())
+    assert spark.read.parquet(f"{scratch}/users").schema == narrowed.schema
+    assert quality.narrow_tables({"users": users.where("false")}, f"{scratch}/none").agg(F.sum("declared_bytes")).first()[0] == 0
 
 
 def test_table_difference_counts_repeats(spark):
