@@ -167,7 +167,7 @@ def _hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([digest.hexdigest()])], names=["node", "ends_sha256"])
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, *, id_bits: int = 12, places: int = 256) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, *, id_bits: int = 8, places: int = 256) -> DataFrame:
     """One row per distinct sequence of first turns.
 
     ``turns`` holds conv_id, place (1, 2, ... without gaps, as ``number_turns``

@@ -41,7 +41,7 @@ def found(trie):
     return {tuple(r) for r in rows}
 
 
-@pytest.mark.parametrize("id_bits,places", [(12, 256), (2, 3)])
+@pytest.mark.parametrize("id_bits,places", [(8, 256), (2, 3)])
 def test_every_node_has_its_members_and_sums(spark, id_bits, places):
     rng = random.Random(places)
     turn = lambda d: (("user", "assistant")[d % 2], rng.choice(["", "yes", "no", "a longer turn 🙂"]))
