@@ -18,6 +18,8 @@ third of all lines share is counted before it is moved.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ QUARTERS = 4
 SHORT_LINE = 8
 LONG_LINE = 50
 FIELD = "<*>"
+LAST = (1 << 63) - 1  # stands for a missing doc_id
 
 
 def _marked(template: Column, telling: Column) -> Column:
@@ -67,36 +70,65 @@ def templates(line: Column) -> Column:
     return F.when(trimmed != "", F.get(found, F.lit(0))).otherwise(F.array().cast("array<bigint>"))
 
 
+def _kept_classes(classes: DataFrame) -> DataFrame:
+    """The classes whose first line stays, among ``classes`` (class, first_doc, templates).
+
+    A line that comes first in all its templates stays, and those that share one with
+    it go. What is left is decided the same way, without the lines that are gone, so
+    no line goes that doesn't resemble one that stays."""
+    waiting = store(classes.select("class", "first_doc", F.explode("templates").alias("template")), "undecided-lines")
+    decided = []
+    while not waiting.isEmpty():
+        first = store(waiting.groupBy("template").agg(F.min("first_doc").alias("least")), "first-lines")
+        judged = waiting.join(first, "template").groupBy("class").agg(F.bool_and(F.col("first_doc") == F.col("least")).alias("stays"))
+        stays = store(judged.where("stays").select("class"), "lines-that-stay")
+        decided.append(stays)
+        taken = waiting.join(stays, "class").select("template", F.col("first_doc").alias("by")).distinct()
+        gone = waiting.join(taken, "template").where(F.col("first_doc") != F.col("by")).select("class")
+        waiting = store(waiting.join(stays.unionByName(gone).distinct(), "class", "left_anti"), "undecided-lines")
+    return reduce(DataFrame.unionByName, decided, classes.select("class").where("false"))
+
+
 def drop_recurring_lines(docs: DataFrame, *, min_documents: int = 10, min_documents_long: int = 2) -> DataFrame:
     """Remove lines whose template occurs in ``min_documents`` rows or more of
     ``docs`` (doc_id, text, any others), or in ``min_documents_long`` rows if
     they have 50 words or more.
 
-    The document with the smallest doc_id keeps the lines, so nothing vanishes
-    from the corpus altogether. Returns per row ``document`` (its columns as
-    they came), kept_text, n_lines (with a word) and n_dropped. A text without
-    recurring lines stays as it is, blank lines included.
+    Of the lines that share a template, the one in the document with the smallest
+    doc_id stays, and a line only goes if it shares a template with a line that
+    stays. Returns per row ``document`` (its columns as they came), kept_text,
+    n_lines (with a word) and n_dropped. A text without recurring lines stays as
+    it is, blank lines included.
 
     Null texts stay null, with no lines. Repeated rows count as documents of
-    their own, and those with the smallest doc_id all keep their lines. An
-    empty table gives no rows.
+    their own, and those with the smallest doc_id all keep their lines. Documents
+    without doc_id come last. An empty table gives no rows.
     """
     version = F.xxhash64("document.text")
     docs = docs.select(F.struct("*").alias("document"))
     lines = F.split("document.text", "\n")
-    parsed = store(docs.select(F.col("document.doc_id").alias("doc_id"), version.alias("version"),
+    parsed = store(docs.select(F.coalesce("document.doc_id", F.lit(LAST)).alias("doc"), version.alias("version"),
                                F.transform(lines, templates).alias("lines")).where("lines IS NOT NULL"), "line-templates")
-    recurring = store(parsed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
-                      .groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
+    recurring = store(parsed.select("doc", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
+                      .groupBy("template").agg(F.count("*").alias("n"))
                       .where(F.col("n") >= F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, min_documents_long)
-                             .otherwise(min_documents)).select("template", "first_doc"), "recurring-templates")
-    placed = parsed.select("doc_id", "version", F.posexplode("lines").alias("line", "template")).select(
-        "doc_id", "version", "line", F.explode("template").alias("template"))
-    found = (placed.join(recurring, "template").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped")))
-    marked = docs.join(found, found.doc_id.eqNullSafe(F.col("document.doc_id")) & (found.version == version), "left")
+                             .otherwise(min_documents)).select("template"), "recurring-templates")
+    placed = parsed.select("doc", "version", F.posexplode("lines").alias("line", "template")).select(
+        "doc", "version", "line", F.explode("template").alias("template"))
+    # Lines with the same recurring templates share one fate but for the first of them.
+    found = placed.join(recurring, "template").groupBy("doc", "version", "line").agg(F.sort_array(F.collect_set("template")).alias("templates"))
+    found = store(found.withColumn("class", F.xxhash64("templates")), "recurring-lines")
+    classes = store(found.groupBy("class").agg(F.min("doc").alias("first_doc"), F.first("templates").alias("templates")), "line-classes")
+    stays = classes.join(_kept_classes(classes), "class").select("class", "first_doc")
+    dropped = (found.select("doc", "version", "line", "class").join(store(stays, "first-documents"), "class", "left")
+               .where(~F.col("doc").eqNullSafe(F.col("first_doc"))).groupBy("doc", "version").agg(F.collect_set("line").alias("dropped")))
+
+    counted = parsed.select("doc", "version", F.size(F.filter("lines", lambda t: F.size(t) > 0)).alias("n_lines"), F.lit(None).cast("array<int>").alias("dropped"))
+    about = counted.unionByName(dropped.withColumn("n_lines", F.lit(0))).groupBy("doc", "version").agg(
+        F.max("n_lines").cast("bigint").alias("n_lines"), F.first("dropped", ignorenulls=True).alias("dropped"))
+    marked = docs.join(about, (about.doc == F.coalesce("document.doc_id", F.lit(LAST))) & (about.version == version), "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: F.get(lines, i))
     return marked.select(
-        "document", F.coalesce(F.array_join(kept, "\n"), "document.text").alias("kept_text"),
-        F.coalesce(F.size(F.filter(lines, lambda x: F.btrim(x, F.lit(SPACES)) != "")), F.lit(0)).cast("bigint").alias("n_lines"),
+        "document", F.when(F.col("dropped").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("document.text")).alias("kept_text"),
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"))
