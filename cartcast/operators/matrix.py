@@ -1,10 +1,8 @@
 """The labelled training matrix: one row per candidate pair, 109 features.
 
-Feature blocks are aggregated separately and joined onto the labelled
-candidates with left joins, grouped by join key (sku-keyed tables together,
-then user-keyed ones) so that consecutive sort-merge joins reuse one hash
-partitioning. AQE turns joins with small sides into broadcasts at run time
-from measured sizes.
+Feature blocks are aggregated separately, those of one key are joined into one
+table, and each of these is joined onto the labelled candidates with a left join.
+AQE turns joins with small sides into broadcasts at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -21,7 +19,9 @@ from cartcast.calendar import (ACTION_TYPES, CATE_TRAILING_DAYS, CONVERSION_TYPE
 from cartcast.operators import features as fx
 from cartcast.operators.dimensions import (PRODUCT_ATTRIBUTES, USER_ATTRIBUTES,
                                            product_dimension, user_dimension)
+from cartcast.operators.heavy_keys import heavy_keys, spread_join
 from cartcast.operators.shared import shared_feature_tables
+from cartcast.operators.stable import stabilize
 
 CATEGORICAL_FEATURES = ("user_id", "brand", "shop_id", "cate")
 ID_COLUMNS = ("user_id", "cate", "shop_id", "brand")
@@ -105,18 +105,21 @@ def feature_tables(actions: DataFrame, products: DataFrame, users: DataFrame, co
 
 
 def assemble_matrix(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Join the feature tables onto the labelled candidates; one row per candidate."""
-    m = (t["candidate_labels"]
-         .join(t["user_sku_trailing"], ["user_id", "sku_id"], "left")
-         # sku-keyed tables, adjacent so the sku partitioning is reused
-         .join(t["product_dimension"], "sku_id", "left")
-         .join(t["sku_conversion"], "sku_id", "left")
-         .join(t["comment_rates"], "sku_id", "left")
-         # user-keyed tables
-         .join(t["user_dimension"], "user_id", "left")
-         .join(t["user_conversion"], "user_id", "left")
-         # these keys need the sku's cate and shop from the catalogue
-         .join(t["user_cate_trailing"], ["user_id", "cate"], "left")
+    """Join the feature tables onto the labelled candidates; one row per candidate.
+
+    The tables of one key are joined into one first, so the candidates are moved once
+    per key, and products and users with very many candidates don't fill a task."""
+    candidates = t["candidate_labels"]
+    counts = stabilize(candidates.select(F.explode(F.array(
+        F.struct(F.lit("sku_id").alias("key"), F.col("sku_id").alias("value")), F.struct(F.lit("user_id").alias("key"), F.col("user_id").alias("value"))))
+        .alias("k")).groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("rows")))
+    heavy = {key: heavy_keys(counts.where(F.col("key") == key), "value") for key in ("sku_id", "user_id")}
+    of_sku = (t["product_dimension"].join(t["sku_conversion"], "sku_id", "full").join(t["comment_rates"], "sku_id", "full"))
+    of_user = t["user_dimension"].join(t["user_conversion"], "user_id", "full")
+    m = candidates.join(t["user_sku_trailing"], ["user_id", "sku_id"], "left")
+    m = spread_join(spread_join(m, of_sku, "sku_id", heavy["sku_id"]), of_user, "user_id", heavy["user_id"])
+    # These keys need the sku's cate and shop from the catalogue.
+    m = (m.join(t["user_cate_trailing"], ["user_id", "cate"], "left")
          .join(t["decayed_activity"], ["user_id", "cate", "shop_id"], "left"))
     return fill_and_cast(m.select(*matrix_columns()))
 
