@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -34,12 +34,12 @@ class FeatureStore:
         return f"{self.root}/{name}/{hashlib.sha1(key.encode()).hexdigest()[:20]}"
 
     def is_complete(self, name: str, params: dict) -> bool:
-        return _exists(self.spark, self.location(name, params) + "/_SUCCESS")
+        return path_exists(self.spark, self.location(name, params) + "/_SUCCESS")
 
     def get_or_build(self, name: str, params: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, written first if no completed copy exists."""
         path = self.location(name, params)
-        if not _exists(self.spark, path + "/_SUCCESS"):
+        if not path_exists(self.spark, path + "/_SUCCESS"):
             build().write.mode("overwrite").parquet(path)
             self.built.append(name)
         return self.spark.read.parquet(path)
