@@ -27,7 +27,10 @@ ACTION_COLUMNS = ["user_id", "sku_id", "action_time", "module_id", "type"]
 # --- projections -----------------------------------------------------------
 
 def action_window(actions: DataFrame, start, end) -> DataFrame:
-    """Actions with ``start <= action_time < end``, all columns, repeats kept."""
+    """Actions with ``start <= action_time < end``, all columns, repeats kept. Of a
+    log stored by ``action_date``, only the days of the window are read."""
+    if "action_date" in actions.columns:
+        actions = actions.where(in_date_window(start, end, "action_date"))
     return actions.where(in_window(start, end))
 
 

@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.calendar import DEFAULT_CALENDAR as CAL, SCORING_CALENDAR
+from cartcast.calendar import DEFAULT_CALENDAR as CAL, SCORING_CALENDAR, shift
 from cartcast.operators import features as fx
-from cartcast.operators import dimensions, evaluation, labels, matrix, quality, sampling, shares
+from cartcast.operators import activity, dimensions, evaluation, labels, matrix, quality, sampling, shares
 from cartcast.operators import model as ml
 from cartcast.operators.stable import stabilize
 from cartcast.plans import jobs
@@ -342,6 +342,13 @@ def daily_scoring_job(spark, sf_dir):
     return jobs.daily_scores(t, f"{root}/model", [CAL.later(days) for days in range(8)], f"{root}/submissions")
 
 
+def active_user_trend(spark, sf_dir):
+    """Distinct active and buying users of each category by day, week and month,
+    over the whole log."""
+    t = _t(spark, sf_dir)
+    return activity.active_user_trend(stabilize(activity.daily_users(t.actions, t.products)), t.products, H, shift(CAL.label_end, -1))
+
+
 # --- storage and coverage --------------------------------------------------------
 
 def candidate_coverage(spark, sf_dir):

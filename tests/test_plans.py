@@ -3,6 +3,7 @@ read, and no Python UDF runs in the feature plans."""
 
 from cartcast.operators import features as fx
 from cartcast.operators import matrix
+from cartcast.sources import ingest
 from cartcast.sources.tables import Tables
 
 
@@ -24,3 +25,10 @@ def test_matrix_plan_has_no_python_and_prunes_columns(spark, sf001):
     for line in plan.split("\n"):
         if "ReadSchema" in line and "market_time" in line:
             raise AssertionError("catalogue scan reads market_time")
+
+
+def test_windows_read_only_their_days_of_a_stored_log(spark, sf001, scratch):
+    log = ingest.ingest_actions(spark, f"{sf001}/actions.parquet", f"{scratch}/log", f"{scratch}/quarantine")
+    window = fx.action_window(log, "2018-03-01", "2018-03-04")
+    assert "PartitionFilters: [isnotnull(action_date" in plan_of(window) and "action_date#" in plan_of(window).split("PartitionFilters: ")[1].split("]")[0]
+    assert len(window.inputFiles()) and window.count() == fx.action_window(Tables(spark, sf001).actions, "2018-03-01", "2018-03-04").count()
