@@ -90,10 +90,14 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability that a document is good; one label in four is not learned from."""
+    """Probability that a document is good; one label in four is not learned from.
+    Without documents there is nothing to learn and no row."""
     measured = store(quality_model.document_statistics(_table(spark, folder, "documents")), "document-statistics")
     labels = _table(spark, folder, "labels").where(~_held_out(4)).select("doc_id", F.col("quality").alias("label"))
-    scored = quality_model.score(measured, quality_model.fit(measured.join(labels, "doc_id")))
+    if measured.isEmpty():
+        scored = measured.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        scored = quality_model.score(measured, quality_model.fit(measured.join(labels, "doc_id")))
     return scored.select("doc_id", _held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -45,10 +45,32 @@ def path_of(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """One spelling for urls that differ in scheme, a leading ``www.``, query,
-    fragment, final slash or ``.html``; null for a url without host."""
+    """One spelling for urls that differ in scheme, a leading ``www.``, fragment,
+    final slash or ``.html``; null for a url without host. The query stays, as it
+    often names the page."""
     host = F.regexp_replace(host_of(url), "^www\\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "(/|\\.html?)$", "")))
+    query = F.regexp_extract(url, "^[^?#]*(\\?[^#]+)", 1)
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "(/|\\.html?)$", ""), query))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` segments are resolved."""
+    def step(kept, part):
+        return (F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+                .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+    resolved = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.when(path.rlike("(^|/)\\.\\.?(/|$)"), resolved).otherwise(path)
+
+
+def absolute(target: Column, url: Column) -> Column:
+    """The url that a link target means on the page at ``url``."""
+    root = F.regexp_extract(url, "^[^:/?#]+://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(url), "[^/]*$", "")
+    path = F.regexp_extract(target, "^[^?#]*", 0)
+    whole = F.when(path.startswith("/"), path).when(path == "", path_of(url)).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when((root != "") & (target != ""), F.concat(root, _without_dots(whole), F.regexp_extract(target, "[?#].*$", 0))))
 
 
 def longest_rule(host: Column, path: Column, rules) -> tuple[Column, Column]:
@@ -64,20 +86,22 @@ def filter_urls(pages: DataFrame, rules=RULES, redirects: DataFrame | None = Non
     """Judge every row of ``pages`` (page_id, url, html).
 
     ``redirects`` (source, target: urls) adds redirects seen while crawling to
-    those and the canonical links that stand in the pages themselves.
+    those and the canonical links that stand in the pages themselves, where targets
+    may be relative to the page.
 
     Returns page_id, host, path, rule (the longest that fits, null without
     one), verdict ('allow' or 'block') and alias_group (smallest page_id of the
     group, the page itself when it has no alias). A null url or one without
     ``://`` has an empty host and path and no alias. Repeated rows give one
-    result each. Columns other than the three are not read.
+    result each. An empty table gives no rows. Columns other than the three are
+    not read.
     """
     url, html = F.col("url"), F.coalesce(F.col("html"), F.lit(""))
     targets = [F.regexp_extract(html, tag, 1) for tag in (CANONICAL_TAG, REFRESH_TAG)]
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = store(
         pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"),
-                     F.array_compact(F.array(*[address(t) for t in targets])).alias("targets"))
+                     F.array_compact(F.array(*[address(absolute(t, url)) for t in targets])).alias("targets"))
         .select("*", rule.alias("rule"), verdict.alias("rule_verdict")), "judged-urls")
 
     # Addresses that redirect to one another count as one: a node is an
