@@ -30,6 +30,7 @@ from cartcast.llm.workspace import store
 
 CHUNKS, CHUNK, BITS = 12, 6, 12
 BLOCK = 500
+FILTER_BITS = 1 << 26
 SIGNED = "doc_id long, n_shingles long, content binary, keys array<long>"
 _minhash = MinHash(CHUNKS * CHUNK, BITS)
 
@@ -157,6 +158,21 @@ def similar_pairs(texts: DataFrame, candidates: DataFrame, size: int, percent: i
     return first.where("linked").select(F.col("head").alias("a"), F.col("member").alias("b")).unionByName(second)
 
 
+def _possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose member is among ``ids``, and few others, without moving any.
+
+    Ids set bits in a bitmap of ``FILTER_BITS``, at most 8 MB for any number of
+    ids, which every task gets. Rows that share a set bit by chance stay.
+    """
+    place = F.pmod(F.xxhash64("member"), F.lit(FILTER_BITS))
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket")).where(is_set).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_similarity: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) that are nearly the same.
 
@@ -180,7 +196,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_similarity:
     candidates = store(keyed.join(shared, "key").where("member != head").select("head", "member").distinct(), "candidates")
 
     named = candidates.select(F.explode(F.array("head", "member")).alias("member")).distinct()
-    texts = store(docs.withColumnRenamed("doc_id", "member").join(named, "member").dropDuplicates(["member"]), "candidate-texts")
+    texts = store(_possibly_among(docs.withColumnRenamed("doc_id", "member"), named).join(named, "member").dropDuplicates(["member"]), "candidate-texts")
     groups = connected_components(similar_pairs(texts, candidates, shingle_words, min_similarity))
     merged = store(copies.join(groups, F.col("first_id") == F.col("node"), "left")
                    .select("content", F.coalesce("component", "first_id").alias("group_id")), "content-groups")
