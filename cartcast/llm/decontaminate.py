@@ -26,6 +26,8 @@ from cartcast.llm.shingles import WordHashes
 WORD = re.compile(r"\w+")
 # In thirteen words, three may be exchanged anywhere and one mask still fits between them.
 MASKS = ((0, 1, 2, 4), (0, 2, 3, 6))
+# Items too short for those: of four to seven words, one may be exchanged anywhere but among four.
+SHORT_MASK, SHORT_ITEM = (0, 1), 7
 BLOCK_WORDS = 2_000_000
 FOUND = "doc_id long, item_id long, doc_start long, item_start long, length long, matched long"
 
@@ -56,8 +58,9 @@ class ItemBlock:
         self.starts = np.cumsum([0] + [len(w) for _, w in items])
         self.words = np.concatenate([w for _, w in items]) if items else np.array([], np.uint64)
         self.seeds = []
-        for mask in MASKS:
-            seeds = [seed_hashes(w, mask) for _, w in items]
+        short = [4 <= len(w) <= SHORT_ITEM for _, w in items]
+        for mask in (*MASKS, SHORT_MASK) if any(short) else MASKS:
+            seeds = [seed_hashes(w if mask != SHORT_MASK or s else w[:0], mask) for s, (_, w) in zip(short, items)]
             places = [start + np.arange(len(x)) for start, x in zip(self.starts, seeds)]
             seeds = np.concatenate(seeds) if seeds else np.array([], np.uint64)
             order = np.argsort(seeds, kind="stable")
@@ -112,7 +115,8 @@ def overlaps(words: np.ndarray, block: ItemBlock, min_words: int, similarity: fl
         ours = words[shift + skip:shift + skip + len(theirs)]
         same = ours == theirs[:len(ours)]
         at, length = best_overlap(same, similarity)
-        if length >= min(min_words, end - start) and length > best.get(item, (0,) * 5)[3]:
+        whole = len(same) == end - start < min_words and same.sum() >= similarity * len(same) - 1e-9
+        if (length >= min_words or whole) and length > best.get(item, (0,) * 5)[3]:
             best[item] = (int(block.ids[item]), shift + skip + at, skip + at, length, int(same[at:at + length].sum()))
     return list(best.values())
 

@@ -39,11 +39,18 @@ BASE_KINDS = ("assign", "access", "hex")
 RULE_VERSION = "1"
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, order, kind, end) of a rule's matches, in code points.
 
     The pieces between the matches and the matches themselves alternate, so
-    running lengths give every match its place.
+    running lengths give every match its place. Adding a span copies the list it
+    joins; n matches are therefore taken in about sqrt(n) runs, each with a
+    short list of its own, which keeps texts with very many matches fast.
     """
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     kept = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
@@ -52,7 +59,7 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
                                              F.length(x["kept"]).alias("kept")))
     kind = F.struct(F.lit(0).alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), F.lit(0).alias("end"))
     none = F.filter(F.array(kind), lambda _: F.lit(False))
-    state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    state = lambda at: F.struct(at.alias("at"), none.alias("spans"))
 
     def step(acc, x):
         start = acc["at"] + x["gap"]
@@ -61,8 +68,15 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(x["kept"] >= rule.min_length, F.concat(acc["spans"], F.array(span)))
                         .otherwise(acc["spans"]).alias("spans"))
 
-    matched = F.aggregate(lengths, state, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(rule.pattern), matched).otherwise(none)
+    def in_runs(all_lengths):
+        run = F.ceil(F.sqrt(F.size(all_lengths))).cast("int")
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(all_lengths), run), state(F.lit(0)),
+            lambda acc, first: _with(F.aggregate(F.slice(all_lengths, first, run), state(acc["at"]), step), lambda part: F.struct(
+                part["at"].alias("at"), F.concat(acc["spans"], part["spans"]).alias("spans"))),
+            lambda acc: acc["spans"])
+
+    return F.when(text.rlike(rule.pattern), _with(lengths, in_runs)).otherwise(none)
 
 
 def scan(text: Column, rules=RULES) -> Column:

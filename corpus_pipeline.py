@@ -49,13 +49,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest doc_id
-    stays. Rows that share a doc_id count as one document; those without one stay.
+    stays. Rows that share both doc_id and text count as one; those without doc_id stay.
     Of the documents left, only the first keeps a long line that several share."""
     groups = near_duplicates.near_duplicates(docs)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("nameless")
-    left = store(docs.join(dropped, "doc_id", "left_anti").select(*docs.columns, nameless)
-                 .dropDuplicates(["doc_id", "nameless"]).select(*docs.columns), "distinct-documents")
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = docs.join(dropped, "doc_id", "left_anti").select(
+        F.struct(*docs.columns).alias("document"), F.struct("doc_id", F.sha2("text", 256), unnamed).alias("row"))
+    left = store(rows.dropDuplicates(["row"]).select("document.*"), "distinct-documents")
     return _without_lines(line_templates.drop_recurring_lines(left), docs.columns)
 
 
