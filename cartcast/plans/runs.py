@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartcast.calendar import DEFAULT_CALENDAR as CAL, SCORING_CALENDAR, shift
 from cartcast.operators import features as fx
-from cartcast.operators import activity, dimensions, evaluation, labels, matrix, quality, sampling, shares
+from cartcast.operators import activity, attribution, dimensions, evaluation, labels, matrix, quality, sampling, shares
 from cartcast.operators import model as ml
 from cartcast.operators.stable import stabilize
 from cartcast.plans import jobs
@@ -349,6 +349,11 @@ def active_user_trend(spark, sf_dir):
     return activity.active_user_trend(stabilize(activity.daily_users(t.actions, t.products)), t.products, H, shift(CAL.label_end, -1))
 
 
+def module_attribution(spark, sf_dir):
+    """Touches and credited purchases of each page module, over the whole log."""
+    return attribution.module_attribution(_t(spark, sf_dir).actions, H, CAL.label_end)
+
+
 # --- storage and coverage --------------------------------------------------------
 
 def candidate_coverage(spark, sf_dir):
