@@ -34,6 +34,12 @@ def test_streams_read_a_replaced_file(spark, sf001, sf01, scratch):
                 stream(spark, source).select("user_id", "sku_id").distinct())
 
 
+def test_streams_read_a_log_of_several_files(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/actions.parquet").repartition(3).write.parquet(f"{scratch}/actions.parquet")
+    for stream in (runs.action_stream_ingest,):
+        assert rows_of(stream(spark, scratch)) == rows_of(stream(spark, sf001))
+
+
 def test_narrowed_tables_restore(spark, sf001, scratch):
     users = Tables(spark, sf001).users
     narrowed = quality.narrow_numeric_types(users, quality.column_profile({"users": users}))
