@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.operators import wide_counts
 from cartcast.operators.heavy_keys import heavy_keys, spread_join
 
 
@@ -30,3 +31,9 @@ def test_no_task_gets_a_heavy_key_alone(spark, plain_joins):
     wrong = joined.where(~F.col("twice").eqNullSafe(F.when(F.col("sku_id") != 8, F.col("sku_id") * 2)) | ~F.col("gap").eqNullSafe(F.when(F.col("sku_id") > 9, 1)))
     assert joined.count() == 200_000 and wrong.count() == 0
     assert sorted(spread_join(rows, lookup, "sku_id", []).where("user_id < 50").collect()) == sorted(joined.where("user_id < 50").collect())
+
+
+def test_parts_of_wide_counts_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(wide_counts, "ROWS_AT_ONCE", 100)
+    rows = spark.range(1000).select(F.col("id").alias("user_id"), F.lit(1).alias("sku_id"))
+    assert wide_counts.dealt(rows, ["user_id", "sku_id"]).rdd.getNumPartitions() == 11
