@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.calendar import (ACTION_TYPES, CATE_TRAILING_DAYS, CONVERSION_TYPES, PURCHASE, USER_SKU_TRAILING_DAYS,
                                Calendar, shift)
 from cartcast.functions.expressions import date_literal, safe_ratio
+from cartcast.operators.wide_counts import dealt
 from cartcast.sources.feature_store import path_exists
 
 
@@ -55,7 +56,8 @@ def refreshed_features(sums: DailySums, products: DataFrame, cal: Calendar) -> d
     """The action features of one cutoff from stored sums: the same rows as
     computing them from the whole log."""
     e = cal.cutoff
-    trailing = sums.read(shift(e, -max(USER_SKU_TRAILING_DAYS)), e).groupBy("user_id", "sku_id").agg(
+    pair = ["user_id", "sku_id"]
+    trailing = dealt(sums.read(shift(e, -max(USER_SKU_TRAILING_DAYS)), e), pair).groupBy(*pair).agg(
         *[_since(shift(e, -d), k).alias(f"us_a{k}_{d}d") for d in USER_SKU_TRAILING_DAYS for k in ACTION_TYPES])
 
     # One row per pair before the catalogue is joined, as in the other category features.
@@ -64,7 +66,7 @@ def refreshed_features(sums: DailySums, products: DataFrame, cal: Calendar) -> d
     counts = [f"uc_a{k}_{name}" for name, _ in windows for k in ACTION_TYPES]
     weights = [f"weights_action_{k}" for k in ACTION_TYPES]
     in_base = F.col("day") >= date_literal(cal.feature_start)
-    pairs = sums.read(min(start for _, start in windows), e).groupBy("user_id", "sku_id").agg(
+    pairs = dealt(sums.read(min(start for _, start in windows), e), pair).groupBy(*pair).agg(
         *[_since(start, k).alias(f"uc_a{k}_{name}") for name, start in windows for k in ACTION_TYPES],
         *[F.sum(F.when(in_base, F.col(f"n{k}") * F.exp(-age.cast("double"))).otherwise(0.0)).alias(f"weights_action_{k}") for k in ACTION_TYPES])
     known = pairs.join(products.select("sku_id", "cate", "shop_id").where("cate IS NOT NULL"), "sku_id")
